@@ -125,14 +125,16 @@ def hash_row_number(
 
 
 def value_counts_with_rank(
-    df: DataFrame, value: str, by: Sequence[str] = (), n_buckets: int = 64
+    df: DataFrame, value: str, by: Sequence[str] = (), n_buckets: int = 64, weight: str | None = None
 ) -> DataFrame:
     """Distinct non-null values per group with ``_cnt`` and inclusive running count ``_cum``.
 
     Rows with ranks ``_cum - _cnt + 1`` to ``_cum`` (1-based, ascending) hold the value.
+    With ``weight``, each input row stands for that many rows (pre-aggregated input).
     """
     by = as_list(by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    w = F.col(weight) if weight else F.lit(1)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(w).cast("long").alias("_cnt"))
     bucketed = add_quantile_bucket(counts, by, F.col(value).cast("double"), n_buckets)
     return running_total(bucketed, by, [F.col(value)], "_cnt", "_bucket").drop("_bucket")
 
@@ -143,6 +145,7 @@ def order_statistics(
     ranks: dict[str, Callable[[Column], Column]],
     by: Sequence[str] = (),
     n_buckets: int = 64,
+    weight: str | None = None,
 ) -> DataFrame:
     """Values at given 1-based ranks of the sorted non-null ``value`` in each group.
 
@@ -152,7 +155,7 @@ def order_statistics(
     by = as_list(by)
     key_by = by if by else [ALL]
     src = df if by else df.withColumn(ALL, F.lit(0))
-    vc = value_counts_with_rank(src, value, key_by, n_buckets)
+    vc = value_counts_with_rank(src, value, key_by, n_buckets, weight)
     n = vc.groupBy(*key_by).agg(F.sum("_cnt").alias("n"))
     need = n.select(
         *key_by,

@@ -45,3 +45,22 @@ def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:
         failed = ~F.coalesce(passes, F.lit(False))
         out = F.when(failed, F.lit(name)) if out is None else F.when(failed, F.lit(name)).otherwise(out)
     return out
+
+
+def result_frame(spark, rows, schema: str) -> DataFrame:
+    """A DataFrame from a bounded list of result rows computed on the driver.
+
+    NumPy scalars become Python numbers and NaN becomes NULL.
+    """
+    import math
+
+    def clean(v):
+        if v is None:
+            return None
+        if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+            v = v.item()
+        if isinstance(v, float) and (math.isnan(v) or math.isinf(v)):
+            return None
+        return v
+
+    return spark.createDataFrame([tuple(clean(v) for v in r) for r in rows], schema)
