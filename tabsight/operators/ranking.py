@@ -24,9 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsight.functions.hashing import HASH_BITS
+from tabsight.sources.workspace import ensure_checkpoint_dir
 
 ALL = "_all_rows"
 
+# Largest number of distinct (group, value) rows ranked with a plain window per
+# group; above it every group is split into ordered buckets first.
+WINDOW_ROW_LIMIT = 2_000_000
+
 
 def as_list(cols: str | Sequence[str] | None) -> list[str]:
     if cols is None:
@@ -59,6 +64,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return out.drop(*[f"_r_{c}" for c in on])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Steps that join an aggregate back to its own input reference that input
+    twice; chaining several of them would grow the query plan exponentially.
+    Checkpointing the (small) aggregated table cuts the lineage once, and the
+    written copy also survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def binary_prefix_key(c: Column | str) -> Column:
     """A long that never decreases as strings rise in binary (UTF-8 byte) order.
 
@@ -135,6 +152,11 @@ def value_counts_with_rank(
     by = as_list(by)
     w = F.col(weight) if weight else F.lit(1)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(w).cast("long").alias("_cnt"))
+    counts = materialize(counts)
+    if counts.count() <= WINDOW_ROW_LIMIT:
+        # Proven small: every group's distinct values fit in one task.
+        w = Window.partitionBy(*by).orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, 0)
+        return counts.withColumn("_cum", F.sum("_cnt").over(w))
     bucketed = add_quantile_bucket(counts, by, F.col(value).cast("double"), n_buckets)
     return running_total(bucketed, by, [F.col(value)], "_cnt", "_bucket").drop("_bucket")
 
