@@ -148,23 +148,35 @@ class OLSFit:
 
     def linear_predictor(self) -> Column:
         """Fitted value as a Column expression over the regressor columns."""
-        expr = F.lit(0.0)
+        terms = []
         for i in self.kept:
             name = self.names[i]
-            term = F.lit(float(self.coef[i])) if name == INTERCEPT else F.lit(float(self.coef[i])) * F.col(name).cast("double")
-            expr = expr + term
-        return expr
+            terms.append(F.lit(float(self.coef[i])) if name == INTERCEPT else F.lit(float(self.coef[i])) * F.col(name).cast("double"))
+        return balanced_sum(terms)
 
     def leverage(self) -> Column:
-        """x' (X'X)^-1 x as a Column expression."""
+        """x' (X'X)^-1 x as a Column expression, as |L'x|^2 with (X'X)^-1 = L L'."""
         cols = [F.lit(1.0) if self.names[i] == INTERCEPT else F.col(self.names[i]).cast("double") for i in self.kept]
-        expr = F.lit(0.0)
         b = self.xtx_inv
-        for a in range(len(cols)):
-            expr = expr + F.lit(float(b[a, a])) * cols[a] * cols[a]
-            for c in range(a + 1, len(cols)):
-                expr = expr + F.lit(float(2 * b[a, c])) * cols[a] * cols[c]
-        return expr
+        try:
+            low = np.linalg.cholesky((b + b.T) / 2)
+        except np.linalg.LinAlgError:
+            w, v = np.linalg.eigh((b + b.T) / 2)
+            low = v * np.sqrt(np.maximum(w, 0.0))
+        squares = []
+        for k in range(low.shape[1]):
+            z = balanced_sum([F.lit(float(low[j, k])) * cols[j] for j in range(len(cols)) if low[j, k] != 0.0])
+            squares.append(z * z)
+        return balanced_sum(squares)
+
+
+def balanced_sum(terms: list[Column]) -> Column:
+    """Sum of Column terms as a balanced tree, so wide designs do not nest deeply."""
+    if not terms:
+        return F.lit(0.0)
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def _kept_terms(xtx: np.ndarray, tol: float = 1e-9) -> list[int]:
@@ -415,3 +427,48 @@ def grouped_ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] | st
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in by)
     schema = f"{key_schema}, term string, estimate double, std_error double, n bigint, r2 double, rmse double"
     return sums.mapInPandas(solve, schema)
+
+
+def gram_by_blocks(df: DataFrame, y: str, xs: Sequence[str], by: str) -> dict:
+    """Gram sums per value of ``by`` for wide designs (many dummy columns).
+
+    Each partition reduces its Arrow batches to one X'X, X'y, y'y block per
+    group with NumPy; the blocks are summed per group by Spark's vector
+    ``Summarizer`` (partial aggregation, no per-cell shuffle), so the driver
+    receives one (p+1)^2 vector per group whatever the row count.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    cols = list(xs)
+    p = len(cols) + 1
+    rows = complete_rows(df, y, cols).select(
+        F.col(by).alias("_by"), F.col(y).cast("double").alias("_y"), *[F.col(c).cast("double").alias(c) for c in cols]
+    )
+    by_type = rows.schema["_by"].dataType.simpleString()
+
+    def partial(batches):
+        import pandas as pd
+
+        acc: dict = {}
+        for pdf in batches:
+            for key, part in pdf.groupby("_by", dropna=False):
+                x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(dtype=float) for c in cols])
+                yv = part["_y"].to_numpy(dtype=float)
+                block = np.concatenate([(x.T @ x).ravel(), x.T @ yv, [yv @ yv]])
+                acc[key] = acc.get(key, 0.0) + block
+        if acc:
+            yield pd.DataFrame({"_by": list(acc.keys()), "s": [v.tolist() for v in acc.values()]})
+
+    sums = (
+        rows.mapInPandas(partial, f"_by {by_type}, s array<double>")
+        .groupBy("_by")
+        .agg(Summarizer.sum(array_to_vector("s")).alias("s"))
+        .collect()
+    )
+    out = {}
+    for r in sums:
+        v = r["s"].toArray()
+        xtx = v[: p * p].reshape(p, p)
+        out[r["_by"]] = Gram([INTERCEPT] + cols, xtx, v[p * p : p * p + p], float(v[-1]))
+    return out
