@@ -432,3 +432,70 @@ SELECT t.col, 'text', sum(t.cnt), sum(CASE WHEN t.v IS NULL THEN t.cnt ELSE 0 EN
     (SELECT cnt FROM ttop WHERE ttop.col = t.col AND r = 1)
 FROM tcounts t GROUP BY t.col"""
 )
+
+
+# Current listing table, upserted one scrape at a time ----------------------------
+
+CURRENT_SCHEMA = (
+    "listing_id BIGINT, host_id BIGINT, price DOUBLE, room_type STRING, neighbourhood_cleansed STRING, "
+    "first_seen DATE, last_seen DATE, n_scrapes INT"
+)
+
+
+def merge_scrape(current: DataFrame | None, scrape: DataFrame) -> DataFrame:
+    """Fold one scrape's cleaned rows (one per listing) into the current table.
+
+    The newer scrape's values win. A listing's scrape count grows only when
+    the scrape is newer than its last one, so re-applying a scrape changes
+    nothing.
+    """
+    fresh = scrape.select(
+        "listing_id", "host_id", "price", "room_type", "neighbourhood_cleansed",
+        F.col("scrape_date").alias("first_seen"), F.col("scrape_date").alias("last_seen"), F.lit(1).alias("n_scrapes"),
+    )
+    if current is None:
+        return fresh
+    both = current.unionByName(fresh)
+    payload = F.struct("host_id", "price", "room_type", "neighbourhood_cleansed")
+    return both.groupBy("listing_id").agg(
+        F.max_by(F.struct(payload.alias("p"), F.col("n_scrapes").alias("n")), F.col("last_seen")).alias("r"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_scrapes").alias("_sum"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("last_seen").alias("_dates"),
+    ).select(
+        "listing_id", "r.p.host_id", "r.p.price", "r.p.room_type", "r.p.neighbourhood_cleansed", "first_seen", "last_seen",
+        # Two rows with the same last scrape are a re-applied scrape: keep the stored count.
+        F.when(F.col("_rows") > F.col("_dates"), F.col("r.n")).otherwise(F.col("_sum")).cast("int").alias("n_scrapes"),
+    )
+
+
+def upsert_scrapes(spark: SparkSession, clean: DataFrame, table_dir: str) -> DataFrame:
+    """Apply every scrape in date order to the versioned table at ``table_dir``; return the current table.
+
+    Each scrape commits a complete version named by its date; a scrape whose
+    version exists is skipped, so a stopped run resumes from the last applied
+    scrape and re-running is idempotent. The loop runs over scrape dates,
+    not rows.
+    """
+    from tabsight.streaming.sink import committed_versions
+
+    dates = sorted(r[0] for r in clean.select("scrape_date").distinct().collect())
+    for d in dates:
+        version = int(d.strftime("%Y%m%d"))
+        done = committed_versions(spark, table_dir)
+        if done and done[-1] >= version:
+            continue
+        current = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_dir}/v={done[-1]:012d}") if done else None
+        merged = merge_scrape(current, clean.where(F.col("scrape_date") == F.lit(d)))
+        merged.write.mode("overwrite").parquet(f"{table_dir}/v={version:012d}")
+    done = committed_versions(spark, table_dir)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_dir}/v={done[-1]:012d}")
+
+
+def listing_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per listing from scrapes upserted in date order; the latest scrape wins."""
+    run = new_run_dir(spark, "listing_current")
+    clean = cleaned(spark, base_dir)
+    return upsert_scrapes(spark, clean, f"{run}/current")
