@@ -305,3 +305,36 @@ SELECT g.dealer, g.grid_index, g.x,
     sum(exp(-0.5 * pow((g.x - c.lnprice) / g.bw, 2)) / (g.bw * sqrt(2 * pi()))) / g.n AS density
 FROM grid g JOIN clean c ON c.dealer = g.dealer
 GROUP BY g.dealer, g.grid_index, g.x, g.n"""
+
+
+# Regression trees -------------------------------------------------------------------
+
+TREE_TERMS = ["age", "odometer"]
+
+
+def resale_tree_by_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact least-squares trees of price on age and odometer at depths 1-3: leaves and training RMSE."""
+    from tabsight.operators import trees
+
+    frame = _model_sample(spark, base_dir)
+    big = trees.grow_tree(frame, "price", TREE_TERMS, max_depth=3, min_split=20, min_bucket=7)
+    rows = []
+    for depth in (1, 2, 3):
+        # A depth-limited tree is the depth-3 tree cut at that level: growth is greedy and level-wise.
+        cut = [nd for nd in big if nd.depth <= depth]
+        leaf_nodes = [nd for nd in cut if nd.feature is None or nd.depth == depth]
+        n = sum(nd.n for nd in leaf_nodes)
+        rmse = math.sqrt(sum(nd.sse for nd in leaf_nodes) / n)
+        for i, nd in enumerate(sorted(leaf_nodes, key=lambda x: x.node_id), start=1):
+            rows.append((depth, i, " & ".join(nd.rule) if nd.rule else "(all)", nd.n, nd.mean, rmse))
+    return result_frame(spark, rows, "depth int, leaf int, rule string, n bigint, mean_price double, rmse double")
+
+
+def resale_tree_pruning(spark: SparkSession, base_dir: str, cp: float = 0.0001) -> DataFrame:
+    """Weakest-link pruning table of a large price tree on the model (4) regressors."""
+    from tabsight.operators import trees
+
+    frame = _model_sample(spark, base_dir)
+    big = trees.grow_tree(frame, "price", MODEL_TERMS[4], max_depth=30, min_split=20, min_bucket=7, cp=cp)
+    rows = trees.prune_sequence(big, cp)
+    return result_frame(spark, [(float(c), int(s), float(r)) for c, s, r in rows], "cp double, n_splits int, rel_error double")
