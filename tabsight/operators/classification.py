@@ -78,7 +78,7 @@ def _logit_sums(rows: DataFrame, xs: Sequence[str], b: np.ndarray) -> tuple[floa
             x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in cols])
             y = pdf["_y"].to_numpy(dtype=float)
             eta = x @ coef
-            prob = 1.0 / (1.0 + np.exp(-eta))
+            prob = 0.5 * (1.0 + np.tanh(0.5 * eta))
             w = prob * (1 - prob)
             n += len(pdf)
             grad += x.T @ (y - prob)
@@ -109,7 +109,10 @@ def fit_logit(
     it = 0
     for it in range(1, max_iter + 1):
         n, grad, info, new_ll = _logit_sums(rows, xs, b)
-        step = np.linalg.solve(info, grad)
+        try:
+            step = np.linalg.solve(info, grad)
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(info, grad, rcond=None)[0]
         b = b + step
         done = abs(new_ll - loglik) < tol * (1 + abs(new_ll)) and np.max(np.abs(step)) < 1e-8
         loglik = new_ll
@@ -117,7 +120,11 @@ def fit_logit(
             break
     n, grad, info, loglik = _logit_sums(rows, xs, b)
     rows.unpersist()
-    return LogitFit([INTERCEPT, *xs], b, np.linalg.inv(info), loglik, n, it)
+    try:
+        cov = np.linalg.inv(info)
+    except np.linalg.LinAlgError:
+        cov = np.linalg.pinv(info)
+    return LogitFit([INTERCEPT, *xs], b, cov, loglik, n, it)
 
 
 def coefficient_rows(fit: LogitFit) -> list[tuple]:
@@ -156,3 +163,70 @@ def average_marginal_effects(
             aggs.append(F.avg(p1 - p0).alias(lv))
     r = rows.agg(*aggs).collect()[0]
     return {k: float(r[k]) for k in r.asDict()}
+
+
+def standardise_columns(df: DataFrame, xs: Sequence[str]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Replace each regressor by (x - mean) / sample sd over ``df`` (one aggregate); constant columns become 0."""
+    row = df.agg(*[F.avg(x).alias(f"m_{i}") for i, x in enumerate(xs)], *[F.stddev_samp(x).alias(f"s_{i}") for i, x in enumerate(xs)]).first()
+    means = np.array([float(row[f"m_{i}"] or 0.0) for i in range(len(xs))])
+    sds = np.array([float(row[f"s_{i}"] or 0.0) for i in range(len(xs))])
+    cols = {
+        x: ((F.col(x).cast("double") - F.lit(means[i])) / F.lit(sds[i])) if sds[i] > 0 else F.lit(0.0)
+        for i, x in enumerate(xs)
+    }
+    return df.withColumns(cols), means, sds
+
+
+def fit_logit_lasso(
+    rows: DataFrame, xs: Sequence[str], lam: float, warm: np.ndarray | None = None, tol: float = 1e-9, max_iter: int = 100,
+) -> tuple[np.ndarray, float]:
+    """L1-penalised logit: minimise -loglik/n + lam * sum|b_j| (intercept free) over rows with ``_y`` and ``xs``.
+
+    Proximal Newton: each outer step is one distributed pass for the gradient
+    and information at the current coefficients; the penalised quadratic model
+    is then solved by coordinate descent on the driver (p x p), with step
+    halving whenever the objective would rise. Returns (coefficients, objective).
+    """
+    p = len(xs) + 1
+    b = np.zeros(p) if warm is None else warm.copy()
+
+    def objective(ll: float, n: float, coef: np.ndarray) -> float:
+        return -ll / n + lam * float(np.abs(coef[1:]).sum())
+
+    n, grad, info, ll = _logit_sums(rows, xs, b)
+    f_b = objective(ll, n, b)
+    for _ in range(max_iter):
+        g = grad / n
+        h = info / n
+        beta = b.copy()
+        for _sweep in range(10000):
+            delta = 0.0
+            for j in range(p):
+                a = h[j, j]
+                if a <= 0:
+                    continue
+                c = -g[j] + h[j] @ (beta - b) - a * (beta[j] - b[j])
+                u = b[j] - c / a
+                new = u if j == 0 else np.sign(u) * max(abs(u) - lam / a, 0.0)
+                delta = max(delta, abs(new - beta[j]))
+                beta[j] = new
+            if delta < tol * 0.1:
+                break
+        step = 1.0
+        while True:
+            cand = b + step * (beta - b)
+            n2, grad2, info2, ll2 = _logit_sums(rows, xs, cand)
+            f_c = objective(ll2, n2, cand)
+            if f_c <= f_b + 1e-15 * max(1.0, abs(f_b)) or step < 1e-6:
+                break
+            step /= 2
+        moved = float(np.max(np.abs(cand - b)))
+        b, grad, info, f_b = cand, grad2, info2, f_c
+        if moved < tol:
+            break
+    return b, f_b
+
+
+def logit_probability(names: Sequence[str], coef: np.ndarray) -> Column:
+    """Predicted probability 1 / (1 + exp(-eta)) for coefficients on ``names`` (intercept first)."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-_eta(names, coef)))

@@ -69,11 +69,11 @@ def _best_splits(rows: DataFrame, y: str, xs: list[str], open_nodes: list[int],
     sse_r = ssr - sr * sr / nr
     sse_t = F.col("sst") - F.col("st") * F.col("st") / F.col("nt")
     scored = acc.where(F.col("v_next").isNotNull() & (F.col("nl") >= min_bucket) & (nr >= min_bucket)).select(
-        "_node", "f", ((F.col("v") + F.col("v_next")) / 2).alias("thr"), (sse_t - sse_l - sse_r).alias("gain"),
+        "_node", "f", ((F.col("v") + F.col("v_next")) / 2).alias("thr"), (sse_t - sse_l - sse_r).alias("gain"), "nl", "sl",
     )
     pick = Window.partitionBy("_node").orderBy(F.col("gain").desc(), F.col("f").asc(), F.col("thr").asc())
     best = scored.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).collect()
-    return {int(r["_node"]): (float(r["gain"]), int(r["f"]), float(r["thr"])) for r in best}
+    return {int(r["_node"]): (float(r["gain"]), int(r["f"]), float(r["thr"]), int(r["nl"]), float(r["sl"])) for r in best}
 
 
 def _fmt(v: float) -> str:
@@ -82,9 +82,13 @@ def _fmt(v: float) -> str:
 
 def grow_tree(
     df: DataFrame, y: str, xs: list[str], max_depth: int = 30, min_split: int = 20, min_bucket: int = 7, cp: float = 0.0,
+    min_misclass_gain: float | None = None,
 ) -> list[Node]:
     """Greedy least-squares tree; a node splits with at least ``min_split`` rows, ``min_bucket`` per child,
-    and a gain of at least ``cp`` times the root's sum of squares. Rows with a missing value are dropped."""
+    and a gain of at least ``cp`` times the root's sum of squares. Rows with a missing value are dropped.
+
+    For a 0/1 target, ``min_misclass_gain`` instead keeps a split only when it
+    lowers the misclassified count by at least that share of the root's."""
     rows = df.dropna(subset=[y, *xs]).select(F.col(y).cast("double").alias(y), *[F.col(x).cast("double").alias(x) for x in xs])
     rows = materialize(rows.withColumn("_node", F.lit(1).cast("long")))
     stats = _node_stats(rows, y)
@@ -97,7 +101,20 @@ def grow_tree(
         if not open_nodes:
             break
         best = _best_splits(rows, y, xs, open_nodes, min_bucket)
-        chosen = {k: v for k, v in best.items() if v[0] > 0 and v[0] >= cp * root_sse}
+        if min_misclass_gain is None:
+            chosen = {k: v for k, v in best.items() if v[0] > 0 and v[0] >= cp * root_sse}
+        else:
+            def miss(cnt, pos):
+                return min(pos, cnt - pos)
+
+            root_miss = miss(nodes[1].n, nodes[1].total)
+            chosen = {}
+            for k, v in best.items():
+                nd = nodes[k]
+                drop = miss(nd.n, nd.total) - miss(v[3], v[4]) - miss(nd.n - v[3], nd.total - v[4])
+                if v[0] > 0 and drop >= min_misclass_gain * root_miss - 1e-9:
+                    chosen[k] = v
+        chosen = {k: v[:3] for k, v in chosen.items()}
         if not chosen:
             break
         spark = rows.sparkSession

@@ -189,18 +189,20 @@ def score_calibration(spark: SparkSession, base_dir: str, bins: int = 10) -> Dat
     )
 
 
-def cv_threshold(scored: DataFrame) -> DataFrame:
+def cv_threshold(scored: DataFrame, fp_cost: float = FP_COST, fn_cost: float = FN_COST) -> DataFrame:
     """Per model: mean of fold cost-optimal thresholds and losses, and the holdout loss at the mean threshold."""
     train = scored.where(F.col("fold").isNotNull() & F.col("prob").isNotNull())
-    roc = M.with_cost(M.roc_curve(train, ["model", "fold"]), FP_COST, FN_COST)
+    roc = M.with_cost(M.roc_curve(train, ["model", "fold"]), fp_cost, fn_cost)
     best = _best_rows(roc, ["model", "fold"])
-    per_model = best.groupBy("model").agg(F.avg("threshold").alias("cv_threshold"), F.avg("loss").alias("cv_loss"))
+    # The curve's end points (+-inf) mean "all negative" / "all positive"; on the probability scale those are 1 and 0.
+    clamped = F.greatest(F.least(F.col("threshold"), F.lit(1.0)), F.lit(0.0))
+    per_model = best.groupBy("model").agg(F.avg(clamped).alias("cv_threshold"), F.avg("loss").alias("cv_loss"))
     hold = scored.where(F.col("fold").isNull() & F.col("prob").isNotNull())
     j = hold.join(per_model, "model")
     pos = F.col("prob") > F.col("cv_threshold")
     hold_loss = j.groupBy("model").agg(
         F.count(F.lit(1)).alias("holdout_n"),
-        ((F.lit(FP_COST) * F.count_if(pos & (F.col("y") == 0)) + F.lit(FN_COST) * F.count_if(~pos & (F.col("y") == 1)))
+        ((F.lit(fp_cost) * F.count_if(pos & (F.col("y") == 0)) + F.lit(fn_cost) * F.count_if(~pos & (F.col("y") == 1)))
          / F.count(F.lit(1))).alias("holdout_loss"),
     )
     return per_model.join(hold_loss, "model", "left").select(
