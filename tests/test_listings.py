@@ -55,3 +55,23 @@ def test_fold_sizes(spark, small_dir):
     assert all(sizes[k] >= sizes[k + 1] for k in range(1, 5))
     assert sizes[1] - sizes[5] <= 1
     assert folds.select("listing_id").distinct().count() == n
+
+
+def test_current_upsert_matches_brute_force(spark, small_dir):
+    got = {r["listing_id"]: tuple(r) for r in L.listing_current_upsert(spark, small_dir).collect()}
+    snap = L.cleaned(spark, small_dir).toPandas().sort_values(["listing_id", "scrape_date"])
+    assert len(got) == snap["listing_id"].nunique()
+    for lid, g in snap.groupby("listing_id"):
+        last = g.iloc[-1]
+        price = None if last.price != last.price else last.price
+        want = (lid, last.host_id, price, last.room_type, last.neighbourhood_cleansed,
+                g.scrape_date.min(), g.scrape_date.max(), g.scrape_date.nunique())
+        assert got[lid] == want
+
+
+def test_current_upsert_is_idempotent(spark, small_dir, tmp_path):
+    clean = L.cleaned(spark, small_dir)
+    table = str(tmp_path / "current")
+    first = sorted(tuple(r) for r in L.upsert_scrapes(spark, clean, table).collect())
+    again = sorted(tuple(r) for r in L.upsert_scrapes(spark, clean, table).collect())
+    assert first == again
