@@ -178,7 +178,7 @@ def prune_sequence(tree: list[Node], cp: float) -> list[tuple[float, int, float]
 
 def boosting_grid(
     prepared: DataFrame, y: str = "lnprice", key: str = "offer_id", depths=(1, 5, 10), trees=(250, 500),
-    rate: float = 0.1, min_leaf: int = 20, k: int = 5, seed: int = 20240701,
+    rate: float = 0.1, min_leaf: int = 20, k: int = 5, seed: int = 20240701, parallelism: int = 8,
 ) -> DataFrame:
     """5-fold CV RMSE of boosted trees per (depth, trees, rate); one fit per depth and fold.
 
@@ -200,18 +200,25 @@ def boosting_grid(
     feats = VectorAssembler(inputCols=[*num, "_acc", "_offer"], outputCol="features", handleInvalid="keep")
     data = materialize(assign_folds(feats.transform(rows.fillna(0.0, subset=num)), key, k, seed))
     n_max = max(trees)
+
+    def fit_one(depth: int, fold: int) -> tuple[int, list[float]]:
+        train = data.where(F.col("fold") != fold)
+        test = data.where(F.col("fold") == fold)
+        model = GBTRegressor(
+            labelCol=y, featuresCol="features", maxDepth=depth, maxIter=n_max, stepSize=rate,
+            minInstancesPerNode=min_leaf, maxBins=64, seed=seed, checkpointInterval=10,
+        ).fit(train)
+        return depth, model.evaluateEachIteration(test, "squared")
+
+    # Boosting is sequential within a fit; the (depth, fold) fits are independent Spark jobs submitted together.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(lambda a: fit_one(*a), [(d, f) for d in depths for f in range(1, k + 1)]))
     sums: dict[tuple[int, int], list[float]] = {}
-    for depth in depths:
-        for fold in range(1, k + 1):
-            train = data.where(F.col("fold") != fold)
-            test = data.where(F.col("fold") == fold)
-            model = GBTRegressor(
-                labelCol=y, featuresCol="features", maxDepth=depth, maxIter=n_max, stepSize=rate,
-                minInstancesPerNode=min_leaf, maxBins=64, seed=seed, checkpointInterval=10,
-            ).fit(train)
-            errs = model.evaluateEachIteration(test, "squared")
-            for t in trees:
-                sums.setdefault((depth, t), []).append(math.sqrt(errs[t - 1]))
+    for depth, errs in results:
+        for t in trees:
+            sums.setdefault((depth, t), []).append(math.sqrt(errs[t - 1]))
     rows_out = [(d, t, rate, float(sum(v) / len(v))) for (d, t), v in sorted(sums.items())]
     best = min(r[3] for r in rows_out)
     return result_frame(

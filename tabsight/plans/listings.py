@@ -46,6 +46,13 @@ CLEAN_SCHEMA = (
 )
 
 
+PAYLOAD_COLUMNS = [
+    "host_id", "loaded_at", "host_response_rate", "bathrooms_text", "first_review", "accommodates", "bedrooms", "beds",
+    "minimum_nights", "number_of_reviews", "review_scores_rating", "reviews_per_month", "property_type", "room_type",
+    "neighbourhood_cleansed", "instant_bookable",
+]
+
+
 def parse_listings(raw: DataFrame) -> DataFrame:
     """Typed columns from raw scraped text; keeps every raw row."""
     return raw.select(
@@ -65,7 +72,9 @@ def clean_listings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_listings(raw)
     quarantine = parsed.where(F.col("scrape_date").isNull()).drop("scrape_date", "price_num")
     good = parsed.where(F.col("scrape_date").isNotNull())
-    payload = F.struct(*[F.col(c) for c in raw.columns if c not in ("listing_id",)], F.col("price_num"))
+    # Only the columns the cleaned table uses travel through the shuffle; the long
+    # free-text columns (name, amenities) stay behind, so the scan can prune them.
+    payload = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS], F.col("price_num"))
     best = good.groupBy("listing_id", "scrape_date").agg(
         F.max_by(payload, F.struct(F.col("loaded_at"), F.col("price_num"))).alias("r")
     )
