@@ -230,3 +230,73 @@ def fit_logit_lasso(
 def logit_probability(names: Sequence[str], coef: np.ndarray) -> Column:
     """Predicted probability 1 / (1 + exp(-eta)) for coefficients on ``names`` (intercept first)."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-_eta(names, coef)))
+
+
+def fit_logits_by_fold(
+    rows: DataFrame, y: str, xs: Sequence[str], folds: Sequence[int], tol: float = 1e-10, max_iter: int = 50,
+) -> dict[int, np.ndarray]:
+    """Logit coefficients for every leave-one-fold-out model and the all-folds model (key 0), jointly.
+
+    Rows carry an integer ``fold``. Each Newton iteration is one distributed
+    pass in which every partition returns the gradient, information and
+    log-likelihood of all K+1 models at their current coefficients, so K+1
+    fits cost the passes of one.
+    """
+    cols = list(xs)
+    p = len(cols) + 1
+    keys = [0, *folds]
+    m = len(keys)
+    data = rows.dropna(subset=[y, *cols]).select(
+        F.col(y).cast("double").alias("_y"), F.col("fold").cast("int").alias("_fold"), *[F.col(c).cast("double").alias(c) for c in cols]
+    ).cache()
+    coefs = np.zeros((m, p))
+    done = np.zeros(m, dtype=bool)
+    last_ll = np.full(m, -math.inf)
+    for _ in range(max_iter):
+        current = coefs.copy()
+
+        def partial(batches):
+            import pandas as pd
+
+            acc = np.zeros(m * (p + p * p + 1))
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in cols])
+                yy = pdf["_y"].to_numpy(dtype=float)
+                fold = pdf["_fold"].to_numpy()
+                for i, key in enumerate(keys):
+                    sel = np.ones(len(pdf), dtype=bool) if key == 0 else fold != key
+                    xs_, ys_ = x[sel], yy[sel]
+                    eta = xs_ @ current[i]
+                    prob = 0.5 * (1.0 + np.tanh(0.5 * eta))
+                    w = prob * (1 - prob)
+                    base = i * (p + p * p + 1)
+                    acc[base : base + p] += xs_.T @ (ys_ - prob)
+                    acc[base + p : base + p + p * p] += ((xs_ * w[:, None]).T @ xs_).ravel()
+                    acc[base + p + p * p] += float(np.sum(ys_ * eta - np.logaddexp(0.0, eta)))
+            yield pd.DataFrame({"s": [acc.tolist()]})
+
+        from pyspark.ml.functions import array_to_vector
+        from pyspark.ml.stat import Summarizer
+
+        total = data.mapInPandas(partial, "s array<double>").agg(Summarizer.sum(array_to_vector("s")).alias("s")).first()["s"].toArray()
+        for i in range(m):
+            if done[i]:
+                continue
+            base = i * (p + p * p + 1)
+            grad = total[base : base + p]
+            info = total[base + p : base + p + p * p].reshape(p, p)
+            ll = total[base + p + p * p]
+            try:
+                step = np.linalg.solve(info, grad)
+            except np.linalg.LinAlgError:
+                step = np.linalg.lstsq(info, grad, rcond=None)[0]
+            coefs[i] = coefs[i] + step
+            if abs(ll - last_ll[i]) < tol * (1 + abs(ll)) and np.max(np.abs(step)) < 1e-8:
+                done[i] = True
+            last_ll[i] = ll
+        if done.all():
+            break
+    data.unpersist()
+    return {key: coefs[i] for i, key in enumerate(keys)}

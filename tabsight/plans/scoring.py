@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsight.operators import metrics as M
-from tabsight.operators.classification import average_marginal_effects, coefficient_rows, fit_logit
+from tabsight.operators.classification import (
+    average_marginal_effects,
+    coefficient_rows,
+    fit_logit,
+    fit_logits_by_fold,
+    logit_probability,
+)
 from tabsight.operators.ranking import materialize, null_safe_join
 from tabsight.operators.relational import result_frame, with_scalars
 from tabsight.operators.sampling import assign_folds, exact_split
@@ -57,14 +63,17 @@ def split_rows(rows: DataFrame) -> DataFrame:
 
 
 def logit_scores(rows: DataFrame, terms: list[str], model: str = "logit") -> DataFrame:
-    """Out-of-fold probabilities on training rows and full-fit probabilities on the holdout."""
+    """Out-of-fold probabilities on training rows and full-fit probabilities on the holdout.
+
+    The five leave-one-fold-out fits and the full training fit share their
+    Newton passes (:func:`fit_logits_by_fold`).
+    """
     rows = materialize(split_rows(rows).select("comp_id", "fold", "y", *terms))
+    fits = fit_logits_by_fold(rows.where(F.col("fold").isNotNull()), "y", terms, [1, 2, 3, 4, 5])
     parts = []
     for k in range(1, 6):
-        fit = fit_logit(rows.where(F.col("fold").isNotNull() & (F.col("fold") != k)), "y", terms)
-        parts.append(rows.where(F.col("fold") == k).select("comp_id", "fold", "y", fit.probability().alias("prob")))
-    full = fit_logit(rows.where(F.col("fold").isNotNull()), "y", terms)
-    parts.append(rows.where(F.col("fold").isNull()).select("comp_id", "fold", "y", full.probability().alias("prob")))
+        parts.append(rows.where(F.col("fold") == k).select("comp_id", "fold", "y", logit_probability(terms, fits[k]).alias("prob")))
+    parts.append(rows.where(F.col("fold").isNull()).select("comp_id", "fold", "y", logit_probability(terms, fits[0]).alias("prob")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

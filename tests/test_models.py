@@ -96,3 +96,19 @@ def test_arma_fit_recovers_parameters():
     assert abs(r["ar1"] - 0.6) < 0.06 and abs(r["ma1"] - 0.3) < 0.07 and abs(r["sigma2"] - 1) < 0.08
     grid = max(arma.profile_loglik(w[1:], a, b)[0] for a in np.linspace(0.5, 0.7, 21) for b in np.linspace(0.2, 0.4, 21))
     assert r["loglik"] >= grid - 1e-6
+
+
+def test_joint_fold_logits_equal_separate_fits(spark):
+    rng = np.random.default_rng(21)
+    n = 600
+    x = rng.normal(size=(n, 3))
+    y = (rng.random(n) < 1 / (1 + np.exp(-(0.3 + x[:, 0] - 0.7 * x[:, 2])))).astype(float)
+    fold = rng.integers(1, 6, size=n)
+    df = spark.createDataFrame(
+        [(float(v), int(f), *map(float, r)) for v, f, r in zip(y, fold, x)], "y double, fold int, a double, b double, c double"
+    )
+    joint = C.fit_logits_by_fold(df, "y", ["a", "b", "c"], [1, 2, 3, 4, 5])
+    for k in range(6):
+        part = df if k == 0 else df.where(df.fold != k)
+        alone = C.fit_logit(part, "y", ["a", "b", "c"]).coef
+        assert np.allclose(joint[k], alone, atol=1e-7)
