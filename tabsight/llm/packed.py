@@ -9,7 +9,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from tabsight.llm.text_arrays import mix
+
 PACKED = "bucket long, owners binary, counts binary, keys binary, shared binary"
+VALUES = "part long, owners binary, values binary"
 PACKED_ARROW = pa.schema([("bucket", pa.int64())] + [(n, pa.binary()) for n in ("owners", "counts", "keys", "shared")])
 
 
@@ -66,3 +69,21 @@ def repeated_in(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
     if len(twice):
         hit = twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
     return owners, keys, hit
+
+
+def by_owner(owners: np.ndarray, values: np.ndarray, parts: int) -> pd.DataFrame:
+    """Pack values (rows of 8-byte numbers) for their owners: one row per part of the owners."""
+    part = (mix(owners.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, cuts = np.unique(part[order], return_index=True)
+    rows = np.split(order, cuts[1:]) if len(found) else []
+    return pd.DataFrame({"part": found, "owners": [owners[r].tobytes() for r in rows], "values": [values[r].tobytes() for r in rows]})
+
+
+def gather_values(group: pd.DataFrame) -> pd.DataFrame:
+    """Of a part's rows: one row per owner with all its values."""
+    owners, values = joined(group["owners"], np.int64), joined(group["values"], np.int64)
+    values = values.reshape(len(owners), -1)
+    order = np.argsort(owners, kind="stable")
+    found, cuts = np.unique(owners[order], return_index=True)
+    return pd.DataFrame({"id": found, "values": [v.tobytes() for v in np.split(values[order], cuts[1:])]})

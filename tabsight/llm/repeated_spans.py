@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm.packed import PACKED, PACKED_ARROW, buckets_of, joined, pack, repeated_here, repeated_in, short_keys
+from tabsight.llm.packed import PACKED, PACKED_ARROW, VALUES, buckets_of, by_owner, gather_values, joined, pack, repeated_here, repeated_in, short_keys
 from tabsight.llm.text_arrays import SpanHasher, mix, text_slices
 from tabsight.sources.tables import read_table
 
@@ -97,8 +97,7 @@ def _found(buckets: int):
         else:
             owners, keys, hit = repeated_in(group)
             owners, keys = owners[hit], keys[hit].astype(np.uint64) * np.uint64(buckets) + np.uint64(bucket)
-        cuts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else np.zeros(0, int)
-        return pd.DataFrame({"id": owners[cuts], "grams": [k.tobytes() for k in np.split(keys, cuts[1:])] if len(cuts) else []})
+        return by_owner(owners, keys, buckets)
 
     return run
 
@@ -121,7 +120,7 @@ def _surroundings(buckets: int):
                 short, cuts = short_keys(keys, buckets), np.searchsorted(row, np.arange(b - a + 1))
                 use = np.zeros(len(keys), bool)
                 for k in range(b - a):
-                    use[cuts[k] : cuts[k + 1]] = np.isin(short[cuts[k] : cuts[k + 1]], np.frombuffer(b"".join(grams[a + k]), np.uint64))
+                    use[cuts[k] : cuts[k + 1]] = np.isin(short[cuts[k] : cuts[k + 1]], np.frombuffer(grams[a + k], np.uint64))
                 keys, first, count, row = keys[use], first[use], count[use], row[use]
                 bucket = (keys % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -201,8 +200,12 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = LENGTH, sha
             split(places, group, at)
 
 
-def _marked(group: pd.DataFrame) -> pd.DataFrame:
+def _marked(buckets: int):
     """Per document, the spans that are covered by strings of documents with smaller ids."""
+    return lambda group: by_owner(*_covered(group), buckets)
+
+
+def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     owners, starts, counts = joined(group["owners"], np.int64), joined(group["starts"], np.int64), joined(group["counts"], np.int32).astype(np.int64)
     data = joined(group["bytes"], np.uint8)
     size = counts + LENGTH - 1
@@ -214,20 +217,18 @@ def _marked(group: pd.DataFrame) -> pd.DataFrame:
     rank = np.lexsort((place, owner))
     owner, place = owner[rank], place[rank]
     if not len(owner):
-        return pd.DataFrame({"id": [], "spans": []})
+        return owner, np.zeros((0, 2), np.int64)
     new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (place[1:] > place[:-1] + LENGTH)]))
     spans = np.column_stack([place[new], place[np.append(new[1:], len(place)) - 1] + LENGTH])
-    ids = owner[new]
-    cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    return pd.DataFrame({"id": ids[cuts], "spans": [s.tobytes() for s in np.split(spans, cuts[1:])]})
+    return owner[new], spans
 
 
 def _cut(batches):
     schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))), ("kept_sha256", pa.string())])
     for batch in batches:
         rows = []
-        for id_, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
-            data, spans = (text or "").encode(), np.frombuffer(b"".join(parts or []), np.int64).reshape(-1, 2)
+        for id_, text, covered in zip(*(c.to_pylist() for c in batch.columns)):
+            data, spans = (text or "").encode(), np.frombuffer(covered or b"", np.int64).reshape(-1, 2)
             runs: list[list[int]] = []
             for start, end in spans[np.argsort(spans[:, 0], kind="stable")].tolist():
                 if runs and start <= runs[-1][1]:
@@ -252,11 +253,11 @@ def earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     buckets = buckets_of(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    grams = texts.mapInArrow(_sample(buckets), PACKED).groupBy("bucket").applyInPandas(_found(buckets), "id long, grams binary")
-    grams = grams.groupBy("id").agg(F.collect_list("grams").alias("grams"))
-    around = texts.join(grams, "id").select("id", "text", "grams").mapInArrow(_surroundings(buckets), "bucket long, owners binary, starts binary, counts binary, bytes binary")
-    spans = around.groupBy("bucket").applyInPandas(_marked, "id long, spans binary").groupBy("id").agg(F.collect_list("spans").alias("parts"))
-    cut = texts.join(spans, "id", "left").select("id", "text", "parts")
+    grams = texts.mapInArrow(_sample(buckets), PACKED).groupBy("bucket").applyInPandas(_found(buckets), VALUES)
+    grams = grams.groupBy("part").applyInPandas(gather_values, "id long, values binary")
+    around = texts.join(grams, "id").select("id", "text", "values").mapInArrow(_surroundings(buckets), "bucket long, owners binary, starts binary, counts binary, bytes binary")
+    spans = around.groupBy("bucket").applyInPandas(_marked(buckets), VALUES).groupBy("part").applyInPandas(gather_values, "id long, values binary")
+    cut = texts.join(spans, "id", "left").select("id", "text", "values")
     return cut.mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
