@@ -2,8 +2,8 @@
 
 Every string of 50 bytes that also starts in a document with a smaller id goes; the bytes it covers are removed.
 
-1. Sampling. Each 50-byte string is represented by its 20-byte gram with the smallest hash. Neighbouring strings
-   mostly share it, so there is one gram for about 16 bytes, and equal strings always have the same one. Packed grams
+1. Sampling. Each 50-byte string is represented by its 32-byte gram with the smallest hash. Neighbouring strings
+   mostly share it, so there is one gram for about ten bytes, and equal strings always have the same one. Packed grams
    are dealt to buckets, which tell every document which of its grams stand elsewhere.
 2. Suffix sorting. Only around these grams are texts sent on, dealt by gram, so equal strings meet. Each task sorts its
    suffixes deep-shallow: a multikey quicksort by eight bytes at a time down to a shallow depth, then blind tries for
@@ -27,7 +27,7 @@ from tabsight.llm.text_arrays import SpanHasher, mix, text_slices
 from tabsight.sources.tables import read_table
 
 LENGTH = 50
-GRAM = 20
+GRAM = 32
 SHALLOW = 16
 
 
@@ -151,14 +151,16 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = LENGTH, sha
 
     ``data`` must have ``depth`` bytes from every start, and ``depth`` must be 16 or more.
     """
-    bytes8 = np.lib.stride_tricks.sliding_window_view(data, 8)
+    letters = np.zeros(len(data) - 7, np.uint64)  # eight bytes from each place
+    for k in range(8):
+        letters |= data[k : len(data) - 7 + k].astype(np.uint64) << np.uint64(56 - 8 * k)
 
     def letter(places: np.ndarray, at: int | np.ndarray) -> np.ndarray:
-        """Eight bytes as one letter; the last letter overlaps the one before it, to end at ``depth``."""
-        return np.ascontiguousarray(bytes8[places + np.minimum(at, depth - 8)]).view(">u8").ravel().astype(np.uint64)
+        """The letters ``at`` bytes on; the last letter overlaps the one before it, to end at ``depth``."""
+        return letters[places + np.minimum(at, depth - 8)]
 
     key = letter(starts, 0)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     tie = np.concatenate([[False], key[order][1:] == key[order][:-1]])
 
     def split(places: np.ndarray, group: np.ndarray, at: int | np.ndarray) -> None:
@@ -209,11 +211,22 @@ def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     owners, starts, counts = joined(group["owners"], np.int64), joined(group["starts"], np.int64), joined(group["counts"], np.int32).astype(np.int64)
     data = joined(group["bytes"], np.uint8)
     size = counts + LENGTH - 1
+    first = np.cumsum(size) - size
+    # Of equal surroundings, only those of the smallest id need sorting; all strings of the others are marked.
+    key = SpanHasher(data)(first, first + size) + counts.astype(np.uint64)
+    rank = np.lexsort((owners, key))
+    key = key[rank]
+    head = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    least = np.repeat(owners[rank[head]], np.diff(np.append(head, len(rank))))
+    again = rank[owners[rank] > least]
+    copies = np.repeat(owners[again], counts[again]), _ranges(starts[again], counts[again])
+    owners, starts, counts, first, size = (x[rank[head]] for x in (owners, starts, counts, first, size))
+    data = data[_ranges(first, size)]
     order, tie = sort_suffixes(data, _ranges(np.cumsum(size) - size, counts))
     owner, place = np.repeat(owners, counts)[order], _ranges(starts, counts)[order]
     runs = np.flatnonzero(~tie)
     least = np.repeat(np.minimum.reduceat(owner, runs), np.diff(np.append(runs, len(owner))))
-    owner, place = owner[owner > least], place[owner > least]
+    owner, place = (np.concatenate([x[owner > least], y]) for x, y in zip((owner, place), copies))
     rank = np.lexsort((place, owner))
     owner, place = owner[rank], place[rank]
     if not len(owner):
