@@ -205,7 +205,7 @@ def histogram(df: DataFrame, value: str, width: float, boundary: float = 0.0) ->
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str] | str, coef: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers (last values within coef x IQR of the box) and outlier counts per group."""
+    """Quartiles, whiskers (last values within coef x IQR of the box, or the box's edge) and outlier counts per group."""
     by = as_list(by)
     q = quantiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
@@ -213,8 +213,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] | str, coef: float =
     lo = F.col("q1") - coef * F.col("iqr")
     hi = F.col("q3") + coef * F.col("iqr")
     ext = j.groupBy(*by).agg(
-        F.min(F.when(F.col(value) >= lo, F.col(value))).alias("lower_whisker"),
-        F.max(F.when(F.col(value) <= hi, F.col(value))).alias("upper_whisker"),
+        F.least(F.min(F.when(F.col(value) >= lo, F.col(value))), F.first("q1")).alias("lower_whisker"),
+        F.greatest(F.max(F.when(F.col(value) <= hi, F.col(value))), F.first("q3")).alias("upper_whisker"),
         F.count_if((F.col(value) < lo) | (F.col(value) > hi)).alias("n_outliers"),
     )
     out = null_safe_join(q, ext, by)

@@ -172,13 +172,17 @@ def order_statistics(
     """Values at given 1-based ranks of the sorted non-null ``value`` in each group.
 
     ``ranks`` maps an output name to a function of the group's count ``n``
-    returning the rank. One row per group with ``n`` and each named value.
+    returning the rank. One row per group with ``n`` and each named value; a group without values has no row, but
+    without ``by`` there always is one, with ``n`` 0 and null values if need be.
     """
     by = as_list(by)
     key_by = by if by else [ALL]
     src = df if by else df.withColumn(ALL, F.lit(0))
     vc = value_counts_with_rank(src, value, key_by, n_buckets, weight)
-    n = vc.groupBy(*key_by).agg(F.sum("_cnt").alias("n"))
+    if by:
+        n = vc.groupBy(*key_by).agg(F.sum("_cnt").alias("n"))
+    else:  # one row, also for a column without values
+        n = vc.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n")).withColumn(ALL, F.lit(0))
     need = n.select(
         *key_by,
         F.array(*[F.struct(F.lit(name).alias("name"), fn(F.col("n")).cast("long").alias("k")) for name, fn in ranks.items()]).alias("_need"),

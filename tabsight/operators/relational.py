@@ -1,4 +1,4 @@
-"""Relational helpers: scalar attachment, bounded broadcasts, membership flags."""
+"""Relational helpers: scalar attachment, first failed rules."""
 
 from __future__ import annotations
 
@@ -9,35 +9,12 @@ from pyspark.sql import functions as F
 
 from tabsight.operators.ranking import as_list, null_safe_join
 
-# Largest row count this library broadcasts on its own; larger sides are left to
-# Spark's planner (adaptive execution converts to a broadcast only when the
-# measured side is small, and otherwise keeps a shuffle join).
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def with_scalars(df: DataFrame, **aggs: Column) -> DataFrame:
     """Attach whole-table aggregates (a one-row table, broadcast) to every row."""
     one = df.agg(*[a.alias(n) for n, a in aggs.items()]).withColumn("_scalar_key", F.lit(1))
     return df.withColumn("_scalar_key", F.lit(1)).join(F.broadcast(one), "_scalar_key").drop("_scalar_key")
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Used for lookup tables whose size is fixed by design; the check turns a
-    grown lookup into a shuffle join instead of an executor out-of-memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def mark_join(df: DataFrame, other: DataFrame, on: Sequence[str] | str, flag: str) -> DataFrame:
-    """Add 0/1 ``flag``: whether the row's key appears in ``other`` (duplicates in ``other`` ignored)."""
-    on = as_list(on)
-    keys = other.select(*on).distinct().withColumn("_hit", F.lit(1))
-    return null_safe_join(df, keys, on, how="left").withColumn(flag, F.coalesce(F.col("_hit"), F.lit(0))).drop("_hit")
-
-
 def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:
     """Name of the first rule whose pass test is not TRUE (FALSE or unknown), else NULL."""
     out = None

@@ -21,7 +21,7 @@ from tabsight.operators.ranking import (
     running_total,
     add_quantile_bucket,
 )
-from tabsight.operators.relational import broadcast_if_bounded, with_scalars
+from tabsight.operators.relational import with_scalars
 from tabsight.operators.profile import profile_columns
 from tabsight.sources.files import read_csv, save_table, write_csv
 from tabsight.sources.tables import read_table
@@ -145,7 +145,7 @@ def category_counts(items: DataFrame, lookup: DataFrame) -> DataFrame:
     Items of the ``Delete`` category are dropped. The lookup is small by design
     and broadcast after a size check.
     """
-    small = broadcast_if_bounded(lookup.select(F.col("name").alias("token"), "category"))
+    small = lookup.select(F.col("name").alias("token"), "category")
     return (
         items.join(small, "token", "left")
         .where(F.col("category").isNull() | (F.col("category") != "Delete"))

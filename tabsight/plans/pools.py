@@ -59,7 +59,7 @@ def pool_daily_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pool_ticket_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales and tickets per site, year and normalised ticket type, with the share of the site-year."""
-    sales = unique_sales(spark, base_dir).withColumn("ticket_type", F.upper(F.trim("ticket_type")))
+    sales = unique_sales(spark, base_dir).withColumn("ticket_type", F.upper(F.regexp_replace("ticket_type", r"^\s+|\s+$", "")))
     mix = sales.groupBy("site_code", F.year("sold_at").alias("year"), "ticket_type").agg(
         F.count(F.lit(1)).alias("n_sales"), F.sum("quantity").cast("long").alias("tickets")
     )
@@ -292,7 +292,7 @@ POOL_DAILY_TICKETS_SQL = "WITH " + DAILY_CTE + "SELECT * FROM daily"
 POOL_TICKET_TYPE_MIX_SQL = """
 WITH sales AS (SELECT DISTINCT ON (sale_id) * FROM pool_sales),
 mix AS (
-    SELECT site_code, CAST(year(sold_at) AS INTEGER) AS year, upper(trim(ticket_type)) AS ticket_type,
+    SELECT site_code, CAST(year(sold_at) AS INTEGER) AS year, upper(regexp_replace(ticket_type, '^\s+|\s+$', '', 'g')) AS ticket_type,
         count(*) AS n_sales, CAST(sum(quantity) AS BIGINT) AS tickets
     FROM sales GROUP BY ALL
 )

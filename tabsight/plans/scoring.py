@@ -86,15 +86,14 @@ def exit_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(logit_scores(rows, terms))
 
 
-def _cv_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scored training rows (out-of-fold) with a known probability."""
-    s = exit_scores(spark, base_dir)
-    return s.where(F.col("fold").isNotNull() & F.col("prob").isNotNull())
+def known_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All firms with a known probability: out-of-fold for the training firms, from the full fit for the holdout."""
+    return exit_scores(spark, base_dir).where(F.col("prob").isNotNull())
 
 
 def score_probability_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Root Brier score, accuracy and Cohen's kappa of exit probabilities (class 1 when prob >= 0.5)."""
-    s = _cv_rows(spark, base_dir)
+    s = known_scores(spark, base_dir)
     cls = (F.col("prob") >= 0.5).cast("double")
     agg = s.agg(
         F.count(F.lit(1)).alias("n"), F.avg((F.col("prob") - F.col("y")) ** 2).alias("_mse"),
@@ -110,7 +109,7 @@ def score_probability_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts at threshold 0.5 and at the mean predicted probability."""
-    s = _cv_rows(spark, base_dir)
+    s = known_scores(spark, base_dir)
     staged = with_scalars(s, _mean=F.avg("prob"))
     parts = []
     for kind, thr in (("half", F.lit(0.5)), ("mean", F.col("_mean"))):
@@ -135,7 +134,7 @@ SWEEP = [round(0.05 * i, 2) for i in range(1, 16)]
 
 def score_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """True and false positive rates at thresholds 0.05 to 0.75 (positive when prob >= threshold)."""
-    s = _cv_rows(spark, base_dir)
+    s = known_scores(spark, base_dir)
     rows = s.select("y", F.explode(F.array(*[F.lit(t) for t in SWEEP])).alias("threshold"), "prob")
     pos = F.col("prob") >= F.col("threshold")
     agg = rows.groupBy("threshold").agg(
@@ -149,35 +148,36 @@ def score_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full ROC curve of exit probabilities."""
-    return M.roc_curve(_cv_rows(spark, base_dir)).select("threshold", "tp", "fp", "tpr", "fpr")
+    return M.roc_curve(known_scores(spark, base_dir)).select("threshold", "tp", "fp", "tpr", "fpr")
 
 
 def score_auc_by_fold(spark: SparkSession, base_dir: str) -> DataFrame:
-    """AUC per cross-validation fold and the unweighted mean over folds (fold NULL)."""
-    per = M.auc(_cv_rows(spark, base_dir), ["fold"])
+    """AUC per cross-validation fold (holdout firms are in none) and the unweighted mean over folds (fold NULL)."""
+    per = M.auc(known_scores(spark, base_dir).where(F.col("fold").isNotNull()), ["fold"])
     mean = per.agg(F.lit(None).cast("int").alias("fold"), F.sum("n").alias("n"), F.avg("auc").alias("auc"))
     return per.select(F.col("fold").cast("int"), "n", "auc").unionByName(mean.select("fold", F.col("n").cast("long"), "auc"))
 
 
 def score_expected_loss_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected loss per firm at every ROC threshold (FN 10, FP 1), flagging the lowest-threshold minimum."""
-    roc = M.with_cost(M.roc_curve(_cv_rows(spark, base_dir)), FP_COST, FN_COST)
+    roc = M.with_cost(M.roc_curve(known_scores(spark, base_dir)), FP_COST, FN_COST)
     best = roc.agg(F.min_by("threshold", F.struct("loss", "threshold")).alias("_best"))
     j = null_safe_join(roc, F.broadcast(best), [])
     return j.select("threshold", "loss", (F.col("threshold") == F.col("_best")).alias("best"))
 
 
-def _best_rows(roc: DataFrame, by: list[str]) -> DataFrame:
+def cost_optimum(roc: DataFrame, by: list[str], fp_cost: float = FP_COST, fn_cost: float = FN_COST) -> DataFrame:
+    """The ROC point of each group that is best under the costs of both errors and the group's share of events."""
     prev = F.col("P") / (F.col("P") + F.col("N"))
-    w = (1 - prev) / (F.lit(FN_COST / FP_COST) * prev)
+    w = (1 - prev) / (F.lit(fn_cost / fp_cost) * prev)
     return M.best_threshold(roc, w, by)
 
 
 def score_best_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Youden-optimal threshold, unweighted and weighted by cost (FN 10) and prevalence."""
-    roc = M.with_cost(M.roc_curve(_cv_rows(spark, base_dir)), FP_COST, FN_COST)
+    roc = M.with_cost(M.roc_curve(known_scores(spark, base_dir)), FP_COST, FN_COST)
     youden = M.best_threshold(roc, F.lit(1.0)).withColumn("kind", F.lit("youden"))
-    cost = _best_rows(roc, []).withColumn("kind", F.lit("cost"))
+    cost = cost_optimum(roc, []).withColumn("kind", F.lit("cost"))
     both = youden.unionByName(cost)
     return both.select(
         "kind", "threshold", F.col("tpr").alias("sensitivity"), (1 - F.col("fpr")).alias("specificity"), "loss"
@@ -186,7 +186,7 @@ def score_best_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_calibration(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     """Ten equal-width right-closed probability bins (the first includes 0), empty bins kept."""
-    s = _cv_rows(spark, base_dir)
+    s = known_scores(spark, base_dir)
     b = F.greatest(F.ceil(F.col("prob") * bins).cast("int"), F.lit(1))
     agg = s.withColumn("bin", b).groupBy("bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("prob").alias("mean_prob"), F.avg(F.col("y").cast("double")).alias("event_rate")
@@ -202,7 +202,7 @@ def cv_threshold(scored: DataFrame, fp_cost: float = FP_COST, fn_cost: float = F
     """Per model: mean of fold cost-optimal thresholds and losses, and the holdout loss at the mean threshold."""
     train = scored.where(F.col("fold").isNotNull() & F.col("prob").isNotNull())
     roc = M.with_cost(M.roc_curve(train, ["model", "fold"]), fp_cost, fn_cost)
-    best = _best_rows(roc, ["model", "fold"])
+    best = cost_optimum(roc, ["model", "fold"], fp_cost, fn_cost)
     # The curve's end points (+-inf) mean "all negative" / "all positive"; on the probability scale those are 1 and 0.
     clamped = F.greatest(F.least(F.col("threshold"), F.lit(1.0)), F.lit(0.0))
     per_model = best.groupBy("model").agg(F.avg(clamped).alias("cv_threshold"), F.avg("loss").alias("cv_loss"))

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from tabsight.plans import cars as C
 
 SQL_CASES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from tabsight.plans import firms as FM
 from tabsight.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from tabsight.plans import listings as L
 
 CASES = [
