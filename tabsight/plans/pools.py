@@ -289,7 +289,7 @@ daily AS (
 
 POOL_DAILY_TICKETS_SQL = "WITH " + DAILY_CTE + "SELECT * FROM daily"
 
-POOL_TICKET_TYPE_MIX_SQL = """
+POOL_TICKET_TYPE_MIX_SQL = r"""
 WITH sales AS (SELECT DISTINCT ON (sale_id) * FROM pool_sales),
 mix AS (
     SELECT site_code, CAST(year(sold_at) AS INTEGER) AS year, upper(regexp_replace(ticket_type, '^\s+|\s+$', '', 'g')) AS ticket_type,
