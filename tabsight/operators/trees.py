@@ -13,12 +13,19 @@ by the number of splits, not the rows.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsight.operators.ranking import materialize
+from tabsight.operators.relational import result_frame
+from tabsight.operators.sampling import assign_folds
 
 
 @dataclass
@@ -176,52 +183,61 @@ def prune_sequence(tree: list[Node], cp: float) -> list[tuple[float, int, float]
     return out
 
 
-def boosting_grid(
-    prepared: DataFrame, y: str = "lnprice", key: str = "offer_id", depths=(1, 5, 10), trees=(250, 500),
-    rate: float = 0.1, min_leaf: int = 20, k: int = 5, seed: int = 20240701, parallelism: int = 8,
-) -> DataFrame:
-    """5-fold CV RMSE of boosted trees per (depth, trees, rate); one fit per depth and fold.
+def packed(df: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
+    """``df``, already written, in as few partitions as keep ``rows_per_task`` rows in each.
+
+    Tree ensembles run thousands of short passes over the same rows, so a
+    small sample spread over many tasks costs far more than the work itself.
+    """
+    return df.coalesce(max(1, -(-df.count() // rows_per_task)))
+
+
+def boosting_cv(
+    data: DataFrame, estimator, depths: Sequence[int], trees: Sequence[int], k: int, parallelism: int = 8,
+) -> dict[tuple[int, int], float]:
+    """Mean RMSE over folds 1..k of ``data`` per (depth, trees); one fit per depth and fold.
 
     A fit with the most trees also yields the error after fewer trees
     (``evaluateEachIteration``), so the tree-count axis costs nothing extra.
+    Boosting is sequential within a fit; the fits are independent Spark jobs
+    submitted together.
     """
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
 
-    from tabsight.operators.sampling import assign_folds
-    from tabsight.operators.relational import result_frame
-    import math
+    def errors(setting: tuple[int, int]) -> list[float]:
+        depth, fold = setting
+        chosen = estimator.copy({estimator.maxDepth: depth, estimator.maxIter: max(trees)})
+        model = chosen.fit(data.where(F.col("fold") != fold))
+        return model.evaluateEachIteration(data.where(F.col("fold") == fold), "squared")
+
+    # The deepest fits take longest, so they start first.
+    settings = [(d, f) for d in sorted(depths, reverse=True) for f in range(1, k + 1)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        by_setting = dict(zip(settings, pool.map(errors, settings)))
+    return {
+        (d, t): sum(math.sqrt(by_setting[d, f][t - 1]) for f in range(1, k + 1)) / k for d in depths for t in trees
+    }
+
 
+def boosting_grid(
+    prepared: DataFrame, y: str = "lnprice", key: str = "offer_id", depths=(1, 5, 10), trees=(250, 500),
+    rate: float = 0.1, min_leaf: int = 20, k: int = 5, seed: int = 20240701,
+) -> DataFrame:
+    """5-fold CV RMSE of boosted trees per (depth, trees, rate)."""
     num = ["stars", "distance", "rating", "ratingta", "rating_missing", "ratingta_missing", "scarce_room"]
     rows = prepared.dropna(subset=[y, "stars", "distance"]).select(key, y, *num, "accommodation_type", "offer_cat")
     rows = rows.fillna({"accommodation_type": "NA", "offer_cat": "NA"})
     idx = StringIndexer(inputCols=["accommodation_type", "offer_cat"], outputCols=["_acc", "_offer"], stringOrderType="alphabetAsc").fit(rows)
     rows = idx.transform(rows)
     feats = VectorAssembler(inputCols=[*num, "_acc", "_offer"], outputCol="features", handleInvalid="keep")
-    data = materialize(assign_folds(feats.transform(rows.fillna(0.0, subset=num)), key, k, seed))
-    n_max = max(trees)
-
-    def fit_one(depth: int, fold: int) -> tuple[int, list[float]]:
-        train = data.where(F.col("fold") != fold)
-        test = data.where(F.col("fold") == fold)
-        model = GBTRegressor(
-            labelCol=y, featuresCol="features", maxDepth=depth, maxIter=n_max, stepSize=rate,
-            minInstancesPerNode=min_leaf, maxBins=64, seed=seed, checkpointInterval=10,
-        ).fit(train)
-        return depth, model.evaluateEachIteration(test, "squared")
-
-    # Boosting is sequential within a fit; the (depth, fold) fits are independent Spark jobs submitted together.
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(lambda a: fit_one(*a), [(d, f) for d in depths for f in range(1, k + 1)]))
-    sums: dict[tuple[int, int], list[float]] = {}
-    for depth, errs in results:
-        for t in trees:
-            sums.setdefault((depth, t), []).append(math.sqrt(errs[t - 1]))
-    rows_out = [(d, t, rate, float(sum(v) / len(v))) for (d, t), v in sorted(sums.items())]
-    best = min(r[3] for r in rows_out)
+    assembled = feats.transform(rows.fillna(0.0, subset=num)).select(key, y, "features")
+    data = packed(materialize(assign_folds(assembled, key, k, seed)))
+    estimator = GBTRegressor(
+        labelCol=y, featuresCol="features", stepSize=rate, minInstancesPerNode=min_leaf, maxBins=64, seed=seed,
+        checkpointInterval=10,
+    )
+    errors = boosting_cv(data, estimator, depths, trees, k)
+    best = min(errors.values())
     return result_frame(
-        prepared.sparkSession, [(*r, r[3] == best) for r in rows_out],
+        prepared.sparkSession, [(d, t, rate, float(v), v == best) for (d, t), v in sorted(errors.items())],
         "depth int, n_trees int, rate double, cv_rmse double, best boolean",
     )
