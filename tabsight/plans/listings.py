@@ -104,9 +104,15 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_listings(read_table(spark, base_dir, "rental_listings"))[0]
 
 
-def latest_scrape(clean: DataFrame) -> DataFrame:
-    """Rows of the latest scrape date."""
-    return with_scalars(clean, _latest=F.max("scrape_date")).where(F.col("scrape_date") == F.col("_latest")).drop("_latest")
+def latest_scrape(raw: DataFrame) -> DataFrame:
+    """Raw rows of the latest readable scrape date, chosen before any row is shuffled or parsed further."""
+    scraped = parse_mdy("last_scraped")
+    return with_scalars(raw, _latest=F.max(scraped)).where(scraped == F.col("_latest")).drop("_latest")
+
+
+def latest_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned listings of the latest scrape."""
+    return clean_listings(latest_scrape(read_table(spark, base_dir, "rental_listings")))[0]
 
 
 def listing_snapshot_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,9 +136,9 @@ def amenity_items(clean_raw: DataFrame) -> DataFrame:
     )
 
 
-def _deduped_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+def with_amenity_text(raw: DataFrame) -> DataFrame:
     """Winning raw row per (listing_id, scrape_date), keeping the raw amenity text."""
-    parsed = parse_listings(read_table(spark, base_dir, "rental_listings")).where(F.col("scrape_date").isNotNull())
+    parsed = parse_listings(raw).where(F.col("scrape_date").isNotNull())
     best = parsed.groupBy("listing_id", "scrape_date").agg(
         F.max_by(F.struct("amenities", "price_num", "room_type", "property_type"), F.struct("loaded_at", "price_num")).alias("r")
     )
@@ -156,7 +162,7 @@ def category_counts(items: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def amenity_category_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amenity items per listing, scrape date and category, via the category lookup."""
-    items = amenity_items(_deduped_raw(spark, base_dir))
+    items = amenity_items(with_amenity_text(read_table(spark, base_dir, "rental_listings")))
     lookup = read_table(spark, base_dir, "amenity_categories")
     return category_counts(items, lookup)
 
@@ -167,7 +173,7 @@ def amenity_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     Counting goes in two stages, (token, listing) then token, so a token present
     in nearly every row is combined map-side rather than in one task.
     """
-    rows = _deduped_raw(spark, base_dir).select(
+    rows = with_amenity_text(read_table(spark, base_dir, "rental_listings")).select(
         "listing_id", F.explode(F.array_distinct(split_json_list("amenities"))).alias("token")
     ).where(F.col("token").isNotNull())
     per_listing = rows.groupBy("token", "listing_id").agg(F.count(F.lit(1)).alias("n"))
@@ -180,7 +186,7 @@ def amenity_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_frequency_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequency, percent and cumulative percent of property types at the latest scrape."""
-    latest = latest_scrape(cleaned(spark, base_dir))
+    latest = latest_cleaned(spark, base_dir)
     counts = latest.groupBy("property_type").agg(F.count(F.lit(1)).alias("n"))
     counts = with_scalars(counts, _total=F.sum("n"))
     order = [F.col("n").desc(), F.col("property_type").asc_nulls_last()]
@@ -279,7 +285,7 @@ def _attach_one(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def split_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest-scrape cleaned listings with a known price."""
-    return latest_scrape(cleaned(spark, base_dir)).where(F.col("price").isNotNull())
+    return latest_cleaned(spark, base_dir).where(F.col("price").isNotNull())
 
 
 def listing_stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
