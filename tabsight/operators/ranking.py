@@ -28,10 +28,6 @@ from tabsight.sources.workspace import ensure_checkpoint_dir
 
 ALL = "_all_rows"
 
-# Largest number of distinct (group, value) rows ranked with a plain window per
-# group; above it every group is split into ordered buckets first.
-WINDOW_ROW_LIMIT = 2_000_000
-
 
 def as_list(cols: str | Sequence[str] | None) -> list[str]:
     if cols is None:
@@ -103,29 +99,41 @@ def add_quantile_bucket(
     return joined.withColumn(out, F.size(F.filter("_bounds", lambda b: b < F.col("_bkey")))).drop("_bounds", "_bkey")
 
 
-def running_total(
+def running_totals(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
-    weight: Column | str,
+    weights: dict[str, Column | str],
     bucket: str,
-    out: str = "_cum",
+    previous: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Running sum of ``weight`` within each group in ``order`` (inclusive of the row).
+    """Running sums within each group in ``order`` (inclusive of the row), one per entry of ``weights``.
 
     ``bucket`` must never decrease along ``order`` within a group. Ties in
     ``order`` are broken arbitrarily, so callers pass a unique order when they
-    need row numbers.
+    need row numbers. ``previous`` maps an output name to a column that rises
+    along ``order``; the output is that column's value on the row before.
     """
     by = as_list(by)
-    w_col = F.col(weight) if isinstance(weight, str) else weight
-    staged = df.withColumn("_w", w_col)
-    totals = staged.groupBy(*by, bucket).agg(F.sum("_w").alias("_btot"))
+    previous = previous or {}
+    staged = df.withColumns({f"_w_{o}": F.col(w) if isinstance(w, str) else w for o, w in weights.items()})
+    totals = staged.groupBy(*by, bucket).agg(
+        *[F.sum(f"_w_{o}").alias(f"_t_{o}") for o in weights], *[F.max(c).alias(f"_t_{o}") for o, c in previous.items()]
+    )
     before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_boff", F.coalesce(F.sum("_btot").over(before), F.lit(0))).drop("_btot")
+    offsets = totals.select(
+        *by, bucket,
+        *[F.coalesce(F.sum(f"_t_{o}").over(before), F.lit(0)).alias(f"_b_{o}") for o in weights],
+        *[F.max(f"_t_{o}").over(before).alias(f"_b_{o}") for o in previous],
+    )
     joined = null_safe_join(staged, offsets, by + [bucket])
-    within = Window.partitionBy(*by, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn(out, F.col("_boff") + F.sum("_w").over(within)).drop("_boff", "_w")
+    within = Window.partitionBy(*by, bucket).orderBy(*order)
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_b_{o}") + F.sum(f"_w_{o}").over(upto)).alias(o) for o in weights],
+        *[F.coalesce(F.lag(c).over(within), F.col(f"_b_{o}")).alias(o) for o, c in previous.items()],
+    )
 
 
 def hash_row_number(
@@ -137,7 +145,7 @@ def hash_row_number(
     no sampling pass.
     """
     staged = df.withColumn("_hb", F.shiftright(F.col(hash_col), HASH_BITS - bits))
-    ranked = running_total(staged, by, [F.col(hash_col)] + [F.col(c) for c in tiebreak], F.lit(1), "_hb", out=out)
+    ranked = running_totals(staged, by, [F.col(hash_col)] + [F.col(c) for c in tiebreak], {out: F.lit(1)}, "_hb")
     return ranked.drop("_hb")
 
 
@@ -153,12 +161,8 @@ def value_counts_with_rank(
     w = F.col(weight) if weight else F.lit(1)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(w).cast("long").alias("_cnt"))
     counts = materialize(counts)
-    if counts.count() <= WINDOW_ROW_LIMIT:
-        # Proven small: every group's distinct values fit in one task.
-        w = Window.partitionBy(*by).orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, 0)
-        return counts.withColumn("_cum", F.sum("_cnt").over(w))
     bucketed = add_quantile_bucket(counts, by, F.col(value).cast("double"), n_buckets)
-    return running_total(bucketed, by, [F.col(value)], "_cnt", "_bucket").drop("_bucket")
+    return running_totals(bucketed, by, [F.col(value)], {"_cum": "_cnt"}, "_bucket").drop("_bucket")
 
 
 def order_statistics(
@@ -275,6 +279,6 @@ def dense_order_rank(
     key_by = by if by else [ALL]
     src = df if by else df.withColumn(ALL, F.lit(0))
     bucketed = add_quantile_bucket(src, key_by, bucket_key, n_buckets)
-    ranked = running_total(bucketed, key_by, order, F.lit(1), "_bucket", out=out).drop("_bucket")
+    ranked = running_totals(bucketed, key_by, order, {out: F.lit(1)}, "_bucket").drop("_bucket")
     ranked = ranked.withColumn(out, F.col(out).cast("int"))
     return ranked.drop(ALL) if not by else ranked

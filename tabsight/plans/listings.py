@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from tabsight.functions.hashing import seeded_hash
 from tabsight.functions.scalars import extract_number, parse_mdy, parse_money, split_json_list
 from tabsight.operators.ranking import (
+    add_quantile_bucket,
     binary_prefix_key,
     dense_order_rank,
     hash_row_number,
     quantiles,
-    running_total,
-    add_quantile_bucket,
+    running_totals,
 )
 from tabsight.operators.relational import with_scalars
 from tabsight.operators.profile import profile_columns
 from tabsight.sources.files import read_csv, save_table, write_csv
 from tabsight.sources.tables import read_table
 from tabsight.sources.workspace import new_run_dir
+from tabsight.streaming.sink import apply_batch, committed_versions, newest_parts, read_current
 
 SPLIT_SEED = 20240501
 FOLD_SEED = 20240502
@@ -192,7 +193,7 @@ def category_frequency_table(spark: SparkSession, base_dir: str) -> DataFrame:
     order = [F.col("n").desc(), F.col("property_type").asc_nulls_last()]
     ranked = dense_order_rank(counts, order, -F.col("n"))
     bucketed = add_quantile_bucket(ranked, [], F.col("rank"))
-    cum = running_total(bucketed, [], [F.col("rank")], F.col("n"), "_bucket", out="_cum")
+    cum = running_totals(bucketed, [], [F.col("rank")], {"_cum": "n"}, "_bucket")
     return cum.select(
         "property_type",
         "rank",
@@ -451,66 +452,65 @@ FROM tcounts t GROUP BY t.col"""
 
 # Current listing table, upserted one scrape at a time ----------------------------
 
-CURRENT_SCHEMA = (
-    "listing_id BIGINT, host_id BIGINT, price DOUBLE, room_type STRING, neighbourhood_cleansed STRING, "
-    "first_seen DATE, last_seen DATE, n_scrapes INT"
+SNAPSHOT_VALUES = ["host_id", "price", "room_type", "neighbourhood_cleansed", "loaded_at"]
+SNAPSHOT_SCHEMA = (
+    "listing_id BIGINT, scrape_date DATE, host_id BIGINT, price DOUBLE, room_type STRING, "
+    "neighbourhood_cleansed STRING, loaded_at TIMESTAMP_NTZ"
 )
 
 
-def merge_scrape(current: DataFrame | None, scrape: DataFrame) -> DataFrame:
-    """Fold one scrape's cleaned rows (one per listing) into the current table.
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per listing and scrape: the latest load, then the higher price, then the greater other values."""
+    order = F.struct("loaded_at", "price", "host_id", "room_type", "neighbourhood_cleansed")
+    best = rows.groupBy("listing_id", "scrape_date").agg(F.max_by(F.struct(*SNAPSHOT_VALUES), order).alias("r"))
+    return best.select("listing_id", "scrape_date", "r.*")
 
-    The newer scrape's values win. A listing's scrape count grows only when
-    the scrape is newer than its last one, so re-applying a scrape changes
-    nothing.
-    """
-    fresh = scrape.select(
-        "listing_id", "host_id", "price", "room_type", "neighbourhood_cleansed",
-        F.col("scrape_date").alias("first_seen"), F.col("scrape_date").alias("last_seen"), F.lit(1).alias("n_scrapes"),
-    )
-    if current is None:
-        return fresh
-    both = current.unionByName(fresh)
-    payload = F.struct("host_id", "price", "room_type", "neighbourhood_cleansed")
-    return both.groupBy("listing_id").agg(
-        F.max_by(F.struct(payload.alias("p"), F.col("n_scrapes").alias("n")), F.col("last_seen")).alias("r"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("n_scrapes").alias("_sum"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("last_seen").alias("_dates"),
-    ).select(
-        "listing_id", "r.p.host_id", "r.p.price", "r.p.room_type", "r.p.neighbourhood_cleansed", "first_seen", "last_seen",
-        # Two rows with the same last scrape are a re-applied scrape: keep the stored count.
-        F.when(F.col("_rows") > F.col("_dates"), F.col("r.n")).otherwise(F.col("_sum")).cast("int").alias("n_scrapes"),
-    )
 
+def merge_snapshots(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Fold rows into a snapshot; their order does not matter, and folding rows in twice changes nothing."""
+    return newest_rows(new if old is None else old.unionByName(new))
 
-def upsert_scrapes(spark: SparkSession, clean: DataFrame, table_dir: str) -> DataFrame:
-    """Apply every scrape in date order to the versioned table at ``table_dir``; return the current table.
 
-    Each scrape commits a complete version named by its date; a scrape whose
-    version exists is skipped, so a stopped run resumes from the last applied
-    scrape and re-running is idempotent. The loop runs over scrape dates,
-    not rows.
-    """
-    from tabsight.streaming.sink import committed_versions
+def snapshot_rows(raw: DataFrame) -> DataFrame:
+    """The snapshot's columns from raw rows with a readable scrape date."""
+    parsed = parse_listings(raw).where(F.col("scrape_date").isNotNull()).withColumn("price", F.col("price_num"))
+    return parsed.select("listing_id", "scrape_date", *SNAPSHOT_VALUES)
 
-    dates = sorted(r[0] for r in clean.select("scrape_date").distinct().collect())
-    for d in dates:
-        version = int(d.strftime("%Y%m%d"))
-        done = committed_versions(spark, table_dir)
-        if done and done[-1] >= version:
-            continue
-        current = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_dir}/v={done[-1]:012d}") if done else None
-        merged = merge_scrape(current, clean.where(F.col("scrape_date") == F.lit(d)))
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v={version:012d}")
-    done = committed_versions(spark, table_dir)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_dir}/v={done[-1]:012d}")
+
+def current_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """One row per listing: values of its latest scrape, first and last scrape dates, scrape count."""
+    return snapshot.groupBy("listing_id").agg(
+        F.max_by(F.struct("host_id", "price", "room_type", "neighbourhood_cleansed"), F.col("scrape_date")).alias("r"),
+        F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"),
+        F.count(F.lit(1)).cast("int").alias("n_scrapes"),
+    ).select("listing_id", "r.*", "first_seen", "last_seen", "n_scrapes")
+
+
+def upsert_scrapes(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataFrame:
+    """Apply raw rows to the listing table at ``table_dir``, scrape by scrape in date order; return the current table.
+
+    The table keeps one row per listing and scrape, each scrape in a folder of
+    its own, so applying a scrape rewrites only that scrape. A scrape that would
+    not change is skipped: a stopped run resumes after the last applied scrape,
+    while rows that arrive late for an old scrape are merged. The loop runs
+    over scrape dates, not rows.
+    """
+    # Written once by scrape, so that each step below reads its own scrape only.
+    incoming = f"{new_run_dir(spark, 'incoming_scrapes')}/rows"
+    fresh = newest_rows(snapshot_rows(raw))
+    save_table(fresh.withColumn("scrape", F.col("scrape_date")), incoming, partition_by=["scrape"])
+    rows = spark.read.schema(f"{SNAPSHOT_SCHEMA}, scrape DATE").parquet(incoming)
+    for date in sorted(r[0] for r in rows.select("scrape").distinct().collect()):
+        part = f"{table_dir}/{date:%Y%m%d}"
+        new = rows.where(F.col("scrape") == F.lit(date)).drop("scrape")
+        old = read_current(spark, part)
+        if old is None or not merge_snapshots(old, new).exceptAll(old).isEmpty():
+            apply_batch(part, merge_snapshots, new, "scrape", len(committed_versions(spark, part)))
+    parts = newest_parts(spark, table_dir)
+    return current_from_snapshot(spark.read.schema(SNAPSHOT_SCHEMA).parquet(*parts) if parts else fresh)
 
 
 def listing_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per listing from scrapes upserted in date order; the latest scrape wins."""
     run = new_run_dir(spark, "listing_current")
-    clean = cleaned(spark, base_dir)
-    return upsert_scrapes(spark, clean, f"{run}/current")
+    return upsert_scrapes(spark, read_table(spark, base_dir, "rental_listings"), f"{run}/current")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabsight.plans.firms import KEY as FIRM_KEY
 from tabsight.plans.firms import latest_filings
-from tabsight.plans.listings import parse_listings
+from tabsight.plans.listings import merge_snapshots, snapshot_rows
 from tabsight.sources.tables import SCHEMAS
 from tabsight.streaming.sink import read_current, upsert_batches
 
@@ -57,32 +57,10 @@ def run_filings_stream(spark: SparkSession, source_dir: str, table_dir: str, che
 # Listings ---------------------------------------------------------------------
 
 
-def merge_listing_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold raw listing rows into the per-(listing, scrape) snapshot; the latest load wins, then the higher price."""
-    parsed = parse_listings(batch).where(F.col("scrape_date").isNotNull()).select(
-        "listing_id", "scrape_date", "host_id", F.col("price_num").alias("price"), "room_type",
-        "neighbourhood_cleansed", "loaded_at",
-    )
-    both = parsed if current is None else current.unionByName(parsed)
-    payload = F.struct("host_id", "price", "room_type", "neighbourhood_cleansed", "loaded_at")
-    return both.groupBy("listing_id", "scrape_date").agg(
-        F.max_by(payload, F.struct("loaded_at", "price")).alias("r")
-    ).select("listing_id", "scrape_date", "r.*")
-
-
-def current_from_snapshot(snapshot: DataFrame) -> DataFrame:
-    """One row per listing: values of its latest scrape, first and last scrape dates, scrape count."""
-    return snapshot.groupBy("listing_id").agg(
-        F.max_by(F.struct("host_id", "price", "room_type", "neighbourhood_cleansed"), F.col("scrape_date")).alias("r"),
-        F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"),
-        F.count(F.lit(1)).cast("int").alias("n_scrapes"),
-    ).select("listing_id", "r.*", "first_seen", "last_seen", "n_scrapes")
-
-
 def run_listing_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Maintain the listing snapshot from raw rows arriving in load order (late rows included)."""
     stream = _source(spark, "rental_listings", source_dir, files_per_batch)
-    _run(stream, upsert_batches(table_dir, merge_listing_batch), checkpoint)
+    _run(snapshot_rows(stream), upsert_batches(table_dir, merge_snapshots), checkpoint)
 
 
 # Pool sales -------------------------------------------------------------------

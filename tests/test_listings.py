@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from row_compare import assert_same_rows
 from tabsight.plans import listings as L
+from tabsight.sources.tables import read_table
 
 CASES = [
     (L.listing_snapshot_clean, L.LISTING_SNAPSHOT_CLEAN_SQL),
@@ -69,9 +70,15 @@ def test_current_upsert_matches_brute_force(spark, small_dir):
         assert got[lid] == want
 
 
-def test_current_upsert_is_idempotent(spark, small_dir, tmp_path):
-    clean = L.cleaned(spark, small_dir)
+def test_current_upsert_applies_each_row_once(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "rental_listings")
+    late = F.pmod(F.xxhash64("listing_id", "loaded_at"), F.lit(3)) == 0
     table = str(tmp_path / "current")
-    first = sorted(tuple(r) for r in L.upsert_scrapes(spark, clean, table).collect())
-    again = sorted(tuple(r) for r in L.upsert_scrapes(spark, clean, table).collect())
-    assert first == again
+    L.upsert_scrapes(spark, raw.where(~late), table)
+    # Rows that arrive late for scrapes already applied are merged.
+    whole = sorted(tuple(r) for r in L.upsert_scrapes(spark, raw.where(late), table).collect())
+    assert whole == sorted(tuple(r) for r in L.listing_current_upsert(spark, small_dir).collect())
+    folders = sorted(p.name for p in (tmp_path / "current").glob("*/v=*"))
+    again = sorted(tuple(r) for r in L.upsert_scrapes(spark, raw, table).collect())
+    assert again == whole
+    assert folders == sorted(p.name for p in (tmp_path / "current").glob("*/v=*"))
