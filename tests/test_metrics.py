@@ -61,7 +61,7 @@ def test_cost_threshold_minimises_loss(spark, scored):
         fn = sum(1 for y, p in data if y == 1 and not p > r.threshold)
         fp = sum(1 for y, p in data if y == 0 and p > r.threshold)
         assert math.isclose(r.loss, (fp + 10 * fn) / n)
-    best = S._best_rows(roc, []).collect()[0]
+    best = S.cost_optimum(roc, [], 1.0, 10.0).collect()[0]
     assert math.isclose(best.loss, min(r.loss for r in rows))
 
 
