@@ -29,6 +29,8 @@ from tabsight.sources.tables import read_table
 LENGTH = 50
 GRAM = 32
 SHALLOW = 16
+# Bytes of surroundings sorted at once. The temporary arrays take about 100 times as much.
+SORT_BYTES = 1 << 20
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,7 +104,7 @@ def _found(buckets: int):
     return run
 
 
-_AROUND = pa.schema([("bucket", pa.int64())] + [(n, pa.binary()) for n in ("owners", "starts", "counts", "bytes")])
+_AROUND = pa.schema([("bucket", pa.int64())] + [(n, pa.binary()) for n in ("owners", "starts", "counts", "grams", "bytes")])
 
 
 def _surroundings(buckets: int):
@@ -134,6 +136,7 @@ def _surroundings(buckets: int):
                         "owners": ids[a:b][row[at]].tobytes(),
                         "starts": (first[at] - offsets[row[at]]).tobytes(),
                         "counts": count[at].astype(np.int32).tobytes(),
+                        "grams": (keys[at] // np.uint64(buckets)).astype(np.uint32).tobytes(),
                         "bytes": data[_ranges(first[at], size)].tobytes(),
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema=_AROUND)
@@ -208,8 +211,22 @@ def _marked(buckets: int):
 
 
 def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(owner, span) of what goes. Equal strings have the same gram, so a few grams at a time are sorted."""
     owners, starts, counts = joined(group["owners"], np.int64), joined(group["starts"], np.int64), joined(group["counts"], np.int32).astype(np.int64)
     data = joined(group["bytes"], np.uint8)
+    size = counts + LENGTH - 1
+    first = np.cumsum(size) - size
+    parts = 1 + len(data) // SORT_BYTES
+    part = joined(group["grams"], np.uint32) % np.uint32(parts)
+    order = np.argsort(part, kind="stable")
+    found = [
+        _covered_of(owners[at], starts[at], counts[at], data[_ranges(first[at], size[at])])
+        for at in np.split(order, np.searchsorted(part[order], np.arange(1, parts))) if len(at)
+    ]
+    return np.concatenate([owner for owner, _ in found]), np.concatenate([spans for _, spans in found])
+
+
+def _covered_of(owners: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = counts + LENGTH - 1
     first = np.cumsum(size) - size
     # Of equal surroundings, only those of the smallest id need sorting; all strings of the others are marked.
@@ -268,7 +285,7 @@ def earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     grams = texts.mapInArrow(_sample(buckets), PACKED).groupBy("bucket").applyInPandas(_found(buckets), VALUES)
     grams = grams.groupBy("part").applyInPandas(gather_values, "id long, values binary")
-    around = texts.join(grams, "id").select("id", "text", "values").mapInArrow(_surroundings(buckets), "bucket long, owners binary, starts binary, counts binary, bytes binary")
+    around = texts.join(grams, "id").select("id", "text", "values").mapInArrow(_surroundings(buckets), "bucket long, owners binary, starts binary, counts binary, grams binary, bytes binary")
     spans = around.groupBy("bucket").applyInPandas(_marked(buckets), VALUES).groupBy("part").applyInPandas(gather_values, "id long, values binary")
     cut = texts.join(spans, "id", "left").select("id", "text", "values")
     return cut.mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept_sha256 string").withColumnRenamed("id", id_col)
