@@ -112,6 +112,7 @@ def _surroundings(buckets: int):
 
     def run(batches):
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             grams = batch.column(2).to_pylist()
             for a, b, data, offsets in text_slices(batch.column(1)):
@@ -134,8 +135,8 @@ def _surroundings(buckets: int):
                     rows.append({
                         "bucket": k,
                         "owners": ids[a:b][row[at]].tobytes(),
-                        "starts": (first[at] - offsets[row[at]]).tobytes(),
-                        "counts": count[at].astype(np.int32).tobytes(),
+                        "starts": (first[at] - offsets[row[at]]).astype(np.uint32).tobytes(),
+                        "counts": count[at].astype(np.uint8).tobytes(),
                         "grams": (keys[at] // np.uint64(buckets)).astype(np.uint32).tobytes(),
                         "bytes": data[_ranges(first[at], size)].tobytes(),
                     })
@@ -212,7 +213,7 @@ def _marked(buckets: int):
 
 def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(owner, span) of what goes. Equal strings have the same gram, so a few grams at a time are sorted."""
-    owners, starts, counts = joined(group["owners"], np.int64), joined(group["starts"], np.int64), joined(group["counts"], np.int32).astype(np.int64)
+    owners, starts, counts = (joined(group[c], kind).astype(np.int64) for c, kind in (("owners", np.int64), ("starts", np.uint32), ("counts", np.uint8)))
     data = joined(group["bytes"], np.uint8)
     size = counts + LENGTH - 1
     first = np.cumsum(size) - size
@@ -285,7 +286,8 @@ def earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     grams = texts.mapInArrow(_sample(buckets), PACKED).groupBy("bucket").applyInPandas(_found(buckets), VALUES)
     grams = grams.groupBy("part").applyInPandas(gather_values, "id long, values binary")
-    around = texts.join(grams, "id").select("id", "text", "values").mapInArrow(_surroundings(buckets), "bucket long, owners binary, starts binary, counts binary, grams binary, bytes binary")
+    # Both joins keep every text, so that Spark shuffles the texts once and reads them twice.
+    around = texts.join(grams, "id", "left").select("id", "text", "values").mapInArrow(_surroundings(buckets), "bucket long, owners binary, starts binary, counts binary, grams binary, bytes binary")
     spans = around.groupBy("bucket").applyInPandas(_marked(buckets), VALUES).groupBy("part").applyInPandas(gather_values, "id long, values binary")
     cut = texts.join(spans, "id", "left").select("id", "text", "values")
     return cut.mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept_sha256 string").withColumnRenamed("id", id_col)
