@@ -2,8 +2,8 @@
 
 Every string of 50 bytes that also starts in a document with a smaller id goes; the bytes it covers are removed.
 
-1. Sampling. Each 50-byte string is represented by its 32-byte gram with the smallest hash. Neighbouring strings
-   mostly share it, so there is one gram for about ten bytes, and equal strings always have the same one. Packed grams
+1. Sampling. Each 50-byte string is represented by its 24-byte gram with the smallest hash. Neighbouring strings
+   mostly share it, so there is one gram for about 14 bytes, and equal strings always have the same one. Packed grams
    are dealt to buckets, which tell every document which of its grams stand elsewhere.
 2. Suffix sorting. Only around these grams are texts sent on, dealt by gram, so equal strings meet. Each task sorts its
    suffixes deep-shallow: a multikey quicksort by eight bytes at a time down to a shallow depth, then blind tries for
@@ -27,7 +27,7 @@ from tabsight.llm.text_arrays import SpanHasher, mix, text_slices
 from tabsight.sources.tables import read_table
 
 LENGTH = 50
-GRAM = 32
+GRAM = 24
 SHALLOW = 16
 # Bytes of surroundings sorted at once. The temporary arrays take about 100 times as much.
 SORT_BYTES = 1 << 20
@@ -126,7 +126,7 @@ def _surroundings(buckets: int):
                     use[cuts[k] : cuts[k + 1]] = np.isin(short[cuts[k] : cuts[k + 1]], np.frombuffer(grams[a + k], np.uint64))
                 keys, first, count, row = keys[use], first[use], count[use], row[use]
                 bucket = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
+                order = np.lexsort((keys, bucket))  # copies lie side by side and compress well
                 ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 rows = []
                 for k in np.flatnonzero(np.diff(ends)).tolist():
@@ -138,7 +138,7 @@ def _surroundings(buckets: int):
                         "starts": (first[at] - offsets[row[at]]).astype(np.uint32).tobytes(),
                         "counts": count[at].astype(np.uint8).tobytes(),
                         "grams": (keys[at] // np.uint64(buckets)).astype(np.uint32).tobytes(),
-                        "bytes": data[_ranges(first[at], size)].tobytes(),
+                        "bytes": pa.compress(data[_ranges(first[at], size)].tobytes(), codec="zstd", asbytes=True),
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema=_AROUND)
 
@@ -214,8 +214,10 @@ def _marked(buckets: int):
 def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(owner, span) of what goes. Equal strings have the same gram, so a few grams at a time are sorted."""
     owners, starts, counts = (joined(group[c], kind).astype(np.int64) for c, kind in (("owners", np.int64), ("starts", np.uint32), ("counts", np.uint8)))
-    data = joined(group["bytes"], np.uint8)
     size = counts + LENGTH - 1
+    sizes = [int((np.frombuffer(c, np.uint8).astype(np.int64) + LENGTH - 1).sum()) for c in group["counts"]]
+    texts = [pa.decompress(b, n, codec="zstd", asbytes=True) for b, n in zip(group["bytes"], sizes)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
     first = np.cumsum(size) - size
     parts = 1 + len(data) // SORT_BYTES
     part = joined(group["grams"], np.uint32) % np.uint32(parts)
