@@ -29,8 +29,8 @@ from tabsight.sources.tables import read_table
 LENGTH = 50
 GRAM = 24
 SHALLOW = 16
-# Bytes of surroundings sorted at once. The temporary arrays take about 100 times as much.
-SORT_BYTES = 1 << 20
+# Bytes of texts sampled, and of surroundings sorted, at once. The temporary arrays take about 100 times as much.
+AT_ONCE = 1 << 20
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +64,7 @@ def _sample(buckets: int):
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for a, b, data, offsets in text_slices(batch.column(1)):
+            for a, b, data, offsets in text_slices(batch.column(1), AT_ONCE):
                 keys, first, _ = anchors(data, offsets)
                 if not len(keys):
                     continue
@@ -115,7 +115,7 @@ def _surroundings(buckets: int):
             batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             grams = batch.column(2).to_pylist()
-            for a, b, data, offsets in text_slices(batch.column(1)):
+            for a, b, data, offsets in text_slices(batch.column(1), AT_ONCE):
                 keys, first, count = anchors(data, offsets)
                 if not len(keys):
                     continue
@@ -219,7 +219,7 @@ def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     texts = [pa.decompress(b, n, codec="zstd", asbytes=True) for b, n in zip(group["bytes"], sizes)]
     data = np.frombuffer(b"".join(texts), np.uint8)
     first = np.cumsum(size) - size
-    parts = 1 + len(data) // SORT_BYTES
+    parts = 1 + len(data) // AT_ONCE
     part = joined(group["grams"], np.uint32) % np.uint32(parts)
     order = np.argsort(part, kind="stable")
     found = [
