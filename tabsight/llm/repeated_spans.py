@@ -216,8 +216,7 @@ def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     owners, starts, counts = (joined(group[c], kind).astype(np.int64) for c, kind in (("owners", np.int64), ("starts", np.uint32), ("counts", np.uint8)))
     size = counts + LENGTH - 1
     sizes = [int((np.frombuffer(c, np.uint8).astype(np.int64) + LENGTH - 1).sum()) for c in group["counts"]]
-    texts = [pa.decompress(b, n, codec="zstd", asbytes=True) for b, n in zip(group["bytes"], sizes)]
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    data = np.frombuffer(b"".join(pa.decompress(b, n, codec="zstd", asbytes=True) for b, n in zip(group["bytes"], sizes)), np.uint8)
     first = np.cumsum(size) - size
     parts = 1 + len(data) // AT_ONCE
     part = joined(group["grams"], np.uint32) % np.uint32(parts)

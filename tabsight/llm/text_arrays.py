@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-@cache
+@lru_cache(maxsize=1)  # a task keeps one pair of tables; all texts up to 1 MB share it
 def _power_tables(log_size: int) -> tuple[np.ndarray, np.ndarray]:
     n = 1 << log_size
     inverse = pow(_BASE, -1, 1 << 64)
@@ -49,7 +49,7 @@ class SpanHasher:
     """64-bit hashes of any spans of one byte array, each in constant time after one pass."""
 
     def __init__(self, data: np.ndarray):
-        self._powers, self._inverses = _power_tables(max(16, int(len(data)).bit_length()))
+        self._powers, self._inverses = _power_tables(max(20, int(len(data)).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[data] * self._powers[: len(data)], out=self._sums[1:])
 
