@@ -231,21 +231,25 @@ def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _covered_of(owners: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = counts + LENGTH - 1
     first = np.cumsum(size) - size
-    # Of equal surroundings, only those of the smallest id need sorting; all strings of the others are marked.
+    # Of equal surroundings, one of the smallest id is sorted. What it loses, that document loses at each repeat; all
+    # strings of the others are marked.
     key = SpanHasher(data)(first, first + size) + counts.astype(np.uint64)
     rank = np.lexsort((owners, key))
     key = key[rank]
-    head = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    least = np.repeat(owners[rank[head]], np.diff(np.append(head, len(rank))))
-    again = rank[owners[rank] > least]
-    copies = np.repeat(owners[again], counts[again]), _ranges(starts[again], counts[again])
-    owners, starts, counts, first, size = (x[rank[head]] for x in (owners, starts, counts, first, size))
-    data = data[_ranges(first, size)]
-    order, tie = sort_suffixes(data, _ranges(np.cumsum(size) - size, counts))
-    owner, place = np.repeat(owners, counts)[order], _ranges(starts, counts)[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    head, group = rank[new], np.cumsum(new) - 1
+    later = owners[rank] > owners[head][group]
+    again, same, like = rank[later], rank[~later], group[~later]
+    places = _ranges(np.cumsum(size[head]) - size[head], counts[head])
+    order, tie = sort_suffixes(data[_ranges(first[head], size[head])], places)
+    owner = np.repeat(owners[head], counts[head])[order]
     runs = np.flatnonzero(~tie)
     least = np.repeat(np.minimum.reduceat(owner, runs), np.diff(np.append(runs, len(owner))))
-    owner, place = (np.concatenate([x[owner > least], y]) for x, y in zip((owner, place), copies))
+    gone = np.zeros(len(order), bool)
+    gone[order] = owner > least
+    gone = gone[_ranges((np.cumsum(counts[head]) - counts[head])[like], counts[same])]
+    owner = np.concatenate([np.repeat(owners[same], counts[same])[gone], np.repeat(owners[again], counts[again])])
+    place = np.concatenate([_ranges(starts[same], counts[same])[gone], _ranges(starts[again], counts[again])])
     rank = np.lexsort((place, owner))
     owner, place = owner[rank], place[rank]
     if not len(owner):

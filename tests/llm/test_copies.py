@@ -35,7 +35,10 @@ def made_up_texts() -> list[tuple[int, str | None]]:
         texts.append(" ".join(text(30) + passage + text(30)))
     texts += texts[8:12]
     ids = rng.sample(range(-50, 1000), len(texts))
-    return list(zip(ids, texts))
+    # A passage, and a later document that repeats it twice within the same other words.
+    passage, before, after = ("".join(rng.choices("hijklmno", k=n)) for n in (60, 80, 80))
+    repeated = before + passage + after
+    return [*zip(ids, texts), (1001, "p" * 70 + passage + "q" * 70), (1002, f"{repeated} - {repeated}")]
 
 
 @pytest.fixture(scope="module")
