@@ -38,7 +38,9 @@ def made_up_texts() -> list[tuple[int, str | None]]:
     # A passage, and a later document that repeats it twice within the same other words.
     passage, before, after = ("".join(rng.choices("hijklmno", k=n)) for n in (60, 80, 80))
     repeated = before + passage + after
-    return [*zip(ids, texts), (1001, "p" * 70 + passage + "q" * 70), (1002, f"{repeated} - {repeated}")]
+    texts = [*zip(ids, texts), (1001, "p" * 70 + passage + "q" * 70), (1002, f"{repeated} - {repeated}")]
+    # Eight words, and the same with one more: four of five shingles in common.
+    return [*texts, (1003, "r s t u v w x y"), (1004, "r s t u v w x y z")]
 
 
 @pytest.fixture(scope="module")
