@@ -5,16 +5,20 @@ Every string of 50 bytes that also starts in a document with a smaller id goes;
 1. Sampling. Each 50-byte string is represented by its 24-byte gram with the smallest hash. Neighbouring strings
    mostly share it, so there is one gram for about 14 bytes, and equal strings always have the same one. Packed grams
    are dealt to buckets, which tell every document which of its grams stand elsewhere.
-2. Suffix sorting. Only around these grams are texts sent on, dealt by gram, so equal strings meet. Each task sorts its
-   suffixes deep-shallow: a multikey quicksort by eight bytes at a time down to a shallow depth, then blind tries for
-   the groups that still tie. A blind trie looks only at the places where the members of a group branch, and skips
-   what they have in common.
-3. In each run of equal strings, all but those of the smallest id are marked, and the marked bytes are cut out.
+2. Suffix sorting. Only around these grams are texts sent on, dealt by gram, so equal strings meet. Of equal
+   surroundings one is sent per slice of the texts, with the smallest id, so a passage of very many documents takes
+   little room. Each task sorts its suffixes deep-shallow: a multikey quicksort by eight bytes at a time down to a
+   shallow depth, then blind tries for the groups that still tie. A blind trie looks only at the places where the
+   members of a group branch, and skips what they have in common.
+3. In each run of equal strings, all but those of the smallest id go. Only the first document with some surroundings is
+   told which of their strings it loses. Every other document with the same surroundings loses them whole, and knows
+   that by getting no word of them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -104,47 +108,64 @@ def _found(buckets: int):
     return run
 
 
-_AROUND = pa.schema([("bucket", pa.int64())] + [(n, pa.binary()) for n in ("owners", "starts", "counts", "grams", "bytes")])
+_AROUND = pa.schema([("bucket", pa.int64())] + [(n, pa.binary()) for n in ("owners", "counts", "grams", "bytes")])
+
+
+def _digests(data: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """64-bit digests of surroundings: the bytes of ``count`` strings from each place ``first``."""
+    return SpanHasher(data)(first, first + count + LENGTH - 1) + count.astype(np.uint64)
+
+
+def _repeated(texts: pa.Array, grams: list[bytes | None], buckets: int):
+    """Slices of the texts as (first row, end row, bytes, offsets), each with the (row, key, first, count) of its repeated grams."""
+    for a, b, data, offsets in text_slices(texts, AT_ONCE):
+        keys, first, count = anchors(data, offsets)
+        row = np.searchsorted(offsets, first, "right") - 1
+        short, cuts = short_keys(keys, buckets), np.searchsorted(row, np.arange(b - a + 1))
+        use = np.zeros(len(keys), bool)
+        for k in range(b - a):
+            if grams[a + k]:
+                use[cuts[k] : cuts[k + 1]] = np.isin(short[cuts[k] : cuts[k + 1]], np.frombuffer(grams[a + k], np.uint64))
+        yield (a, b, data, offsets), (row[use], keys[use], first[use], count[use])
 
 
 def _surroundings(buckets: int):
-    """Texts with their repeated grams to the bytes around these, packed by gram."""
+    """Texts with their repeated grams to the distinct surroundings of these, packed by gram."""
 
     def run(batches):
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            grams = batch.column(2).to_pylist()
-            for a, b, data, offsets in text_slices(batch.column(1), AT_ONCE):
-                keys, first, count = anchors(data, offsets)
+            for (a, b, data, _), (row, keys, first, count) in _repeated(batch.column(1), batch.column(2).to_pylist(), buckets):
                 if not len(keys):
                     continue
-                row = np.searchsorted(offsets, first, "right") - 1
-                short, cuts = short_keys(keys, buckets), np.searchsorted(row, np.arange(b - a + 1))
-                use = np.zeros(len(keys), bool)
-                for k in range(b - a):
-                    use[cuts[k] : cuts[k + 1]] = np.isin(short[cuts[k] : cuts[k + 1]], np.frombuffer(grams[a + k], np.uint64))
-                keys, first, count, row = keys[use], first[use], count[use], row[use]
+                owners = ids[a:b][row]
+                head = _least(_digests(data, first, count), owners)
+                owners, keys, first, count = owners[head], keys[head], first[head], count[head]
                 bucket = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((keys, bucket))  # copies lie side by side and compress well
+                order = np.lexsort((keys, bucket))  # similar ones lie side by side and compress well
                 ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 rows = []
                 for k in np.flatnonzero(np.diff(ends)).tolist():
                     at = order[ends[k] : ends[k + 1]]
-                    size = count[at] + LENGTH - 1
                     rows.append({
                         "bucket": k,
-                        "owners": ids[a:b][row[at]].tobytes(),
-                        "starts": (first[at] - offsets[row[at]]).astype(np.uint32).tobytes(),
+                        "owners": owners[at].tobytes(),
                         "counts": count[at].astype(np.uint8).tobytes(),
                         "grams": (keys[at] // np.uint64(buckets)).astype(np.uint32).tobytes(),
-                        "bytes": pa.compress(data[_ranges(first[at], size)].tobytes(), codec="zstd", asbytes=True),
+                        "bytes": pa.compress(data[_ranges(first[at], count[at] + LENGTH - 1)].tobytes(), codec="zstd", asbytes=True),
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema=_AROUND)
 
     return run
 
 
+def _least(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each distinct digest, the place where it has its smallest owner."""
+    rank = np.lexsort((owners, digests))
+    return rank[np.concatenate([[True], digests[rank][1:] != digests[rank][:-1]])]
+
+
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """All places of the ranges that start at ``first`` and have ``count`` places."""
     return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -206,78 +227,85 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = LENGTH, sha
             split(places, group, at)
 
 
-def _marked(buckets: int):
-    """Per document, the spans that are covered by strings of documents with smaller ids."""
-    return lambda group: by_owner(*_covered(group), buckets)
-
-
-def _covered(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(owner, span) of what goes. Equal strings have the same gram, so a few grams at a time are sorted."""
-    owners, starts, counts = (joined(group[c], kind).astype(np.int64) for c, kind in (("owners", np.int64), ("starts", np.uint32), ("counts", np.uint8)))
-    size = counts + LENGTH - 1
-    sizes = [int((np.frombuffer(c, np.uint8).astype(np.int64) + LENGTH - 1).sum()) for c in group["counts"]]
-    data = np.frombuffer(b"".join(pa.decompress(b, n, codec="zstd", asbytes=True) for b, n in zip(group["bytes"], sizes)), np.uint8)
-    first = np.cumsum(size) - size
-    parts = 1 + len(data) // AT_ONCE
-    part = joined(group["grams"], np.uint32) % np.uint32(parts)
-    order = np.argsort(part, kind="stable")
-    found = [
-        _covered_of(owners[at], starts[at], counts[at], data[_ranges(first[at], size[at])])
-        for at in np.split(order, np.searchsorted(part[order], np.arange(1, parts))) if len(at)
-    ]
-    return np.concatenate([owner for owner, _ in found]), np.concatenate([spans for _, spans in found])
-
-
-def _covered_of(owners: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = counts + LENGTH - 1
-    first = np.cumsum(size) - size
-    # Of equal surroundings, one of the smallest id is sorted. What it loses, that document loses at each repeat; all
-    # strings of the others are marked.
-    key = SpanHasher(data)(first, first + size) + counts.astype(np.uint64)
-    rank = np.lexsort((owners, key))
-    key = key[rank]
-    new = np.concatenate([[True], key[1:] != key[:-1]])
-    head, group = rank[new], np.cumsum(new) - 1
-    later = owners[rank] > owners[head][group]
-    again, same, like = rank[later], rank[~later], group[~later]
-    places = _ranges(np.cumsum(size[head]) - size[head], counts[head])
-    order, tie = sort_suffixes(data[_ranges(first[head], size[head])], places)
-    owner = np.repeat(owners[head], counts[head])[order]
+def _judged(buckets: int):
+    """For the first document with some surroundings: their digest, and a bit for each of their strings that it loses."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        owners, counts, grams = joined(group["owners"], np.int64), joined(group["counts"], np.uint8).astype(np.int64), joined(group["grams"], np.uint32)
+        sizes = [int((np.frombuffer(c, np.uint8).astype(np.int64) + LENGTH - 1).sum()) for c in group["counts"]]
+        data = np.frombuffer(b"".join(pa.decompress(b, n, codec="zstd", asbytes=True) for b, n in zip(group["bytes"], sizes)), np.uint8)
+        size = counts + LENGTH - 1
+        first = np.cumsum(size) - size
+        digests = np.concatenate([
+            _digests(data[first[a] : first[b - 1] + size[b - 1]], first[a:b] - first[a], counts[a:b])
+            for a, b in pairwise([0, *(np.flatnonzero(np.diff(first // AT_ONCE)) + 1).tolist(), len(first)])
+        ])
+        head = _least(digests, owners)
+        # Equal strings have the same gram, so a few grams at a time are sorted.
+        parts = 1 + int(size[head].sum()) // AT_ONCE
+        part = grams[head] % np.uint32(parts)
+        head = head[np.argsort(part, kind="stable")]
+        cuts = np.searchsorted(np.sort(part), np.arange(1, parts))
+        lost = [_lost(owners[at], counts[at], data[_ranges(first[at], size[at])]) for at in np.split(head, cuts) if len(at)]
+        return by_owner(owners[head], np.column_stack([digests[head].view(np.int64), np.concatenate(lost)]), buckets)
+
+    return run
+
+
+def _lost(owners: np.ndarray, counts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each of these surroundings, the bits of the strings that also stand in one with a smaller owner."""
+    size, begin = counts + LENGTH - 1, np.cumsum(counts) - counts
+    order, tie = sort_suffixes(data, _ranges(np.cumsum(size) - size, counts))
+    owner = np.repeat(owners, counts)[order]
     runs = np.flatnonzero(~tie)
     least = np.repeat(np.minimum.reduceat(owner, runs), np.diff(np.append(runs, len(owner))))
-    gone = np.zeros(len(order), bool)
-    gone[order] = owner > least
-    gone = gone[_ranges((np.cumsum(counts[head]) - counts[head])[like], counts[same])]
-    owner = np.concatenate([np.repeat(owners[same], counts[same])[gone], np.repeat(owners[again], counts[again])])
-    place = np.concatenate([_ranges(starts[same], counts[same])[gone], _ranges(starts[again], counts[again])])
-    rank = np.lexsort((place, owner))
-    owner, place = owner[rank], place[rank]
-    if not len(owner):
-        return owner, np.zeros((0, 2), np.int64)
-    new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (place[1:] > place[:-1] + LENGTH)]))
-    spans = np.column_stack([place[new], place[np.append(new[1:], len(place)) - 1] + LENGTH])
-    return owner[new], spans
-
-
-def _cut(batches):
+    bits = np.zeros(len(order), np.int64)
+    bits[order] = owner > least
+    return np.add.reduceat(bits << (np.arange(len(bits)) - np.repeat(begin, counts)), begin)
+
+
+def _spans(row: np.ndarray, first: np.ndarray, count: np.ndarray, lost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, span) of the bytes that the lost strings cover."""
+    place, row = _ranges(first, count), np.repeat(row, count)
+    gone = np.repeat(lost, count) >> (place - np.repeat(first, count)) & 1 == 1
+    place, row = place[gone], row[gone]
+    if not len(place):
+        return row, np.zeros((0, 2), np.int64)
+    new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] > place[:-1] + LENGTH)]))
+    return row[new], np.column_stack([place[new], place[np.append(new[1:], len(place)) - 1] + LENGTH])
+
+
+def _cut(buckets: int):
+    """Texts with their repeated grams and what was said of the surroundings to what is left of them."""
     schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))), ("kept_sha256", pa.string())])
-    for batch in batches:
-        rows = []
-        for id_, text, covered in zip(*(c.to_pylist() for c in batch.columns)):
-            data, spans = (text or "").encode(), np.frombuffer(covered or b"", np.int64).reshape(-1, 2)
-            runs: list[list[int]] = []
-            for start, end in spans[np.argsort(spans[:, 0], kind="stable")].tolist():
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = max(end, runs[-1][1])
-                else:
-                    runs.append([start, end])
-            digest, at = hashlib.sha256(), 0
-            for start, end in runs:
-                digest.update(data[at:start])
-                at = end
-            digest.update(data[at:])
-            rows.append({"id": id_, "n_bytes": len(data), "n_removed": sum(e - s for s, e in runs), "n_spans": len(runs), "spans": runs, "kept_sha256": digest.hexdigest()})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def run(batches):
+        for batch in batches:
+            ids, told = batch.column(0).to_pylist(), batch.column(3).to_pylist()
+            for (a, b, data, offsets), (row, _, first, count) in _repeated(batch.column(1), batch.column(2).to_pylist(), buckets):
+                lost = np.full(len(row), -1)  # without word, all strings go
+                digests = _digests(data, first, count) if len(row) else np.zeros(0, np.uint64)
+                cuts = np.searchsorted(row, np.arange(b - a + 1))
+                for k in np.flatnonzero(np.diff(cuts)).tolist():
+                    if told[a + k]:
+                        said = np.frombuffer(told[a + k], np.int64).reshape(-1, 2)
+                        said = said[np.argsort(said[:, 0])]
+                        mine = digests[cuts[k] : cuts[k + 1]].view(np.int64)
+                        at = np.minimum(np.searchsorted(said[:, 0], mine), len(said) - 1)
+                        lost[cuts[k] : cuts[k + 1]] = np.where(said[at, 0] == mine, said[at, 1], -1)
+                row, spans = _spans(row, first, count, lost)
+                cuts, rows = np.searchsorted(row, np.arange(b - a + 1)), []
+                for k in range(b - a):
+                    text, runs = data[offsets[k] : offsets[k + 1]], (spans[cuts[k] : cuts[k + 1]] - offsets[k]).tolist()
+                    digest, at = hashlib.sha256(), 0
+                    for start, end in runs:
+                        digest.update(text[at:start])
+                        at = end
+                    digest.update(text[at:])
+                    rows.append({"id": ids[a + k], "n_bytes": len(text), "n_removed": sum(e - s for s, e in runs), "n_spans": len(runs), "spans": runs, "kept_sha256": digest.hexdigest()})
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return run
 
 
 def earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -291,11 +319,12 @@ def earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     grams = texts.mapInArrow(_sample(buckets), PACKED).groupBy("bucket").applyInPandas(_found(buckets), VALUES)
     grams = grams.groupBy("part").applyInPandas(gather_values, "id long, values binary")
-    # Both joins keep every text, so that Spark shuffles the texts once and reads them twice.
-    around = texts.join(grams, "id", "left").select("id", "text", "values").mapInArrow(_surroundings(buckets), "bucket long, owners binary, starts binary, counts binary, grams binary, bytes binary")
-    spans = around.groupBy("bucket").applyInPandas(_marked(buckets), VALUES).groupBy("part").applyInPandas(gather_values, "id long, values binary")
-    cut = texts.join(spans, "id", "left").select("id", "text", "values")
-    return cut.mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept_sha256 string").withColumnRenamed("id", id_col)
+    # Both joins keep every text, so that Spark shuffles the texts and their grams once and reads them twice.
+    repeated = texts.join(grams.withColumnRenamed("values", "grams"), "id", "left").select("id", "text", "grams")
+    around = repeated.mapInArrow(_surroundings(buckets), "bucket long, owners binary, counts binary, grams binary, bytes binary")
+    told = around.groupBy("bucket").applyInPandas(_judged(buckets), VALUES).groupBy("part").applyInPandas(gather_values, "id long, values binary")
+    cut = repeated.join(told, "id", "left").select("id", "text", "grams", "values")
+    return cut.mapInArrow(_cut(buckets), "id long, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
 def document_earlier_strings(spark: SparkSession, base_dir: str) -> DataFrame:

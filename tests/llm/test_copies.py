@@ -112,6 +112,23 @@ def test_earlier_strings(docs):
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_surroundings_of_a_common_passage_are_sent_once():
+    import numpy as np
+    import pyarrow as pa
+
+    from tabsight.llm.packed import short_keys
+    from tabsight.llm.repeated_spans import _surroundings, anchors
+
+    passage = "".join(random.Random(2).choices("abcdefgh ", k=400))
+    keys = short_keys(anchors(np.frombuffer(passage.encode(), np.uint8), np.array([0, 400]))[0], 1)
+
+    def sent(n: int) -> int:
+        batch = pa.RecordBatch.from_pydict({"id": pa.array(range(n), pa.int64()), "text": [passage] * n, "values": [keys.tobytes()] * n})
+        return sum(len(c) for rows in _surroundings(1)([batch]) for c in rows.column("counts").to_pylist())
+
+    assert 0 < sent(500) == sent(1)
+
+
 def test_repeated_passages_go_wherever_they_stand(spark):
     rng = random.Random(9)
 
