@@ -2,6 +2,10 @@
 
 Every stage is a function of (spark, docs, base_dir). Its result is written as Parquet and read again as the next
 stage's ``docs``. All but the last return the columns of the documents table; the last returns the pieces of each text.
+Further columns of the table pass through unchanged, whatever their names.
+
+Stages that drop copies make a list of what to drop, which is short, and not of what to keep. The texts then stay where
+they are.
 """
 
 from __future__ import annotations
@@ -11,30 +15,44 @@ from pyspark.sql import functions as F
 
 from tabsight.llm import exact_copies, language, mixing, near_copies, pieces
 from tabsight.llm.graph import written
+from tabsight.llm.selection import rows_with, rows_without
 from tabsight.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named by their places, which clash with nothing, and the new name of each column."""
+    names = {c: f"column_{k}" for k, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a language: those without letters. Prototypes are learned from all labelled texts."""
-    columns = docs.columns
-    return language.identify(docs, language.learn_prototypes(docs), columns).where(F.col("lang_pred") != language.UNKNOWN).select(*columns)
+    rows, names = _numbered(docs)
+    found = language.identify(rows, language.learn_prototypes(docs), list(names.values()), text_col=names["text"])
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*names.values()).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    kept = written(spark, exact_copies.exact_copies(docs).where("kept").select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of equal texts, and one row of a document that is there several times."""
+    rows, names = _numbered(docs)
+    rows = rows.withColumn("id", F.col(names["doc_id"])).withColumn("digest", F.xxhash64(F.sha2(F.coalesce(names["text"], F.lit("")), 256)))
+    copies = exact_copies.exact_copies(docs).select(F.col("doc_id").alias("id"), F.xxhash64("text_sha256").alias("digest"), "kept")
+    copies = written(spark, copies.groupBy("id", "digest").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"), "copies")
+    repeated = copies.where("kept").select("id", "digest")
+    once = rows_with(rows, repeated).dropDuplicates(["id", "digest"])
+    return rows_without(rows, copies.select("id", "digest")).unionByName(once).select(*names.values()).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near-copies."""
-    kept = written(spark, near_copies.near_copy_groups(docs).where("component_id = doc_id").select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    others = near_copies.near_copy_groups(docs).where("component_id <> doc_id").select("doc_id")
+    return rows_without(docs, written(spark, others, "near-copies")).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights, in random order."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    rows, names = _numbered(docs)
+    return mixing.mix_sources(rows, id_col=names["doc_id"], source_col=names["source"]).select(*names.values()).toDF(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
