@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -136,11 +137,14 @@ def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
                 i += 1
             else:
                 j += 1
-        at, shift, step = i + 1, j - i, 1
-        while at < n and blocks_a[8 * at : 8 * (at + step)] == blocks_b[8 * (at + shift) : 8 * (at + shift + step)]:
+        at, shift, step = i + 1, j - i, 8
+        near = min(n, at + step)
+        while at < near and x[at] == y[at + shift]:  # short stretches need no blocks
+            at += 1
+        while near <= at < n and blocks_a[8 * at : 8 * (at + step)] == blocks_b[8 * (at + shift) : 8 * (at + shift + step)]:
             at += step
             step *= 2
-        while step > 1 and at < n:
+        while near <= at < n and step > 1:
             step //= 2
             if blocks_a[8 * at : 8 * (at + step)] == blocks_b[8 * (at + shift) : 8 * (at + shift + step)]:
                 at += step
@@ -171,7 +175,7 @@ class AlignedSlice:
             count = np.zeros(len(texts), np.int64)
             count[[k for k, good in zip(known, spelled) if good]] = [len(x) for x in ids]
             self.counts.append(count)
-            self.tokens.append(np.fromiter((i for x in ids for i in x), np.int64, int(count.sum())))
+            self.tokens.append(np.fromiter(chain.from_iterable(ids), np.int64, int(count.sum())))
             ends.append(np.cumsum(size[self.tokens[-1]]))
         self.last = common_ends(*ends)  # a text's last tokens end together, so no group crosses texts
         cuts = np.searchsorted(self.last[0], np.cumsum(self.counts[0]))
@@ -183,13 +187,12 @@ class AlignedSlice:
         ``written_ids`` holds each id with a comma, a bar and a semicolon behind it.
         """
         (a, b), (last_a, last_b) = self.tokens, self.last
-        group_a, group_b = np.searchsorted(last_a, np.arange(len(a))), np.searchsorted(last_b, np.arange(len(b)))
-        line = np.empty(len(a) + len(b), np.int64)
-        before = np.concatenate([[0], last_b + 1])  # right tokens of earlier groups
+        sizes_a, sizes_b = (np.diff(last, prepend=-1) for last in self.last)
         end_a, end_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         end_a[last_a], end_b[last_b] = 1, 2
-        line[np.arange(len(a)) + before[group_a]] = 3 * a + end_a
-        line[np.arange(len(b)) + last_a[group_b] + 1] = 3 * b + end_b
+        is_left = np.repeat(np.tile([True, False], len(last_a)), np.column_stack([sizes_a, sizes_b]).ravel())
+        line = np.empty(len(a) + len(b), np.int64)
+        line[is_left], line[~is_left] = 3 * a + end_a, 3 * b + end_b
         words = list(map(written_ids.__getitem__, line.tolist()))
         cuts = np.concatenate([[0], np.cumsum(self.counts[0] + self.counts[1])]).tolist()
         return [sha256(b"".join(words[i:k])[:-1]).hexdigest() if k > i else "" for i, k in zip(cuts, cuts[1:])]
@@ -242,12 +245,10 @@ def link_counts(links: DataFrame, left: bytes, right: bytes) -> np.ndarray:
     def run(batches):
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for links in batch.column(0).to_pylist():
-                total += np.bincount(np.frombuffer(links, np.int32), minlength=size)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32), minlength=size)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["pair", "n"])
 
-    # One row per chunk of texts, so that the array of all pairs is not passed through for every text.
     sums = links.select("links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     out = np.zeros(size, np.int64)
     for r in sums.toLocalIterator():
