@@ -233,14 +233,15 @@ def logit_probability(names: Sequence[str], coef: np.ndarray) -> Column:
 
 
 def fit_logits_by_fold(
-    rows: DataFrame, y: str, xs: Sequence[str], folds: Sequence[int], tol: float = 1e-10, max_iter: int = 50,
+    rows: DataFrame, y: str, xs: Sequence[str], folds: Sequence[int], tol: float = 1e-10, max_iter: int = 50, ridge: float = 0.0,
 ) -> dict[int, np.ndarray]:
     """Logit coefficients for every leave-one-fold-out model and the all-folds model (key 0), jointly.
 
     Rows carry an integer ``fold``. Each Newton iteration is one distributed
     pass in which every partition returns the gradient, information and
     log-likelihood of all K+1 models at their current coefficients, so K+1
-    fits cost the passes of one.
+    fits cost the passes of one. A small ``ridge`` (a penalty of ridge / 2 times
+    the squared slopes) keeps the estimates finite where terms separate the classes.
     """
     cols = list(xs)
     p = len(cols) + 1
@@ -288,6 +289,9 @@ def fit_logits_by_fold(
             grad = total[base : base + p]
             info = total[base + p : base + p + p * p].reshape(p, p)
             ll = total[base + p + p * p]
+            if ridge:
+                slopes = np.append(0.0, coefs[i, 1:])
+                grad, info, ll = grad - ridge * slopes, info + ridge * np.eye(p), ll - ridge * slopes @ slopes / 2
             try:
                 step = np.linalg.solve(info, grad)
             except np.linalg.LinAlgError:

@@ -231,6 +231,13 @@ def quantiles(
     return st.select(*as_list(by), "n", *cols)
 
 
+def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Exact median of each column (the mean of the middle two for an even count), all in one pass; None without values."""
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "column", "value")
+    found = {r["column"]: r["median"] for r in quantiles(long, "value", {"median": 0.5}, ["column"]).collect()}
+    return {c: found.get(c) for c in columns}
+
+
 def tukey_hinges(df: DataFrame, value: str, by: Sequence[str] = (), n_buckets: int = 64) -> DataFrame:
     """Lower and upper hinges: medians of the lower and upper halves (each with the median when n is odd)."""
     def d_lo(n: Column) -> Column:

@@ -63,6 +63,6 @@ def assert_same_rows(spark_df, base_dir: str, sql: str, digits: int = 6, rel: fl
             elif isinstance(a, list) or isinstance(b, list):
                 assert len(a) == len(b), (g, e)
                 for x, y in zip(a, b):
-                    assert math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9), (g, e)
+                    assert x == y if isinstance(x, str) else math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9), (g, e)
             else:
                 assert a == b, (g, e)
