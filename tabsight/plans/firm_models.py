@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsight.operators import metrics
+from tabsight.operators.categories import categorize, drop_unused_levels, level_code
 from tabsight.operators.classification import fit_logit, fit_logits_by_fold, logit_probability
 from tabsight.operators.designs import category_levels, dummies
 from tabsight.operators.forests import Trees, forest_nodes, with_votes
 from tabsight.operators.ranking import column_medians, materialize
-from tabsight.operators.relational import result_frame
+from tabsight.operators.relational import result_frame, with_scalars
 from tabsight.plans.exit_models import FOREST_SEED, complete_exit_rows, fit_forest, forest_scores
 from tabsight.plans.firms import BS_ITEMS, LATEST_CTE, PL_ITEMS, latest_filings, ratio_features
 from tabsight.plans.scoring import FN_COST, FP_COST, cv_threshold, split_rows
@@ -132,6 +133,45 @@ def exit_yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+# Model table with categories ---------------------------------------------------------
+
+SALES_BOUNDS = (1_000.0, 10_000_000.0)
+REQUIRED = ["age", "foreign", "ind", "region_m", "liq_assets_bs", "material_exp_pl"]
+CATEGORIES = {"gender": ["female", "male", "mix"], "region_m": ["Central", "East", "West"], "urban_m": [1, 2, 3]}
+EXIT_TABLE_COLUMNS = [
+    "comp_id", "exit", "sales_mil_log", "d1_sales_mil_log_mod", "age", "ceo_age", "flag_miss_ceo_age", "labor_avg_mod",
+    "flag_miss_labor_avg", "foreign_management", "liq_assets_bs", "material_exp_pl", "gender", "gender_code", "region_m",
+    "region_m_code", "urban_m", "urban_m_code", "ind2_cat", "ind2_cat_code",
+]
+
+
+def exit_table(firms: DataFrame) -> DataFrame:
+    """Study sample of firms with exit labels and features: gaps filled and flagged, categories with ordered levels."""
+    rows = firms.where(F.col("sales").between(*SALES_BOUNDS))
+    rows = with_scalars(rows, mean_ceo_age=F.avg("ceo_age"), mean_labor=F.avg("labor_avg")).withColumns(
+        {
+            "flag_miss_ceo_age": F.col("ceo_age").isNull().cast("int"), "flag_miss_labor_avg": F.col("labor_avg").isNull().cast("int"),
+            "ceo_age": F.coalesce("ceo_age", "mean_ceo_age"), "labor_avg_mod": F.coalesce("labor_avg", "mean_labor"),
+            "foreign_management": (F.col("foreign") >= 0.5).cast("int"),
+        }
+    ).drop("mean_ceo_age", "mean_labor")
+    for column, levels in (CATEGORIES | {"ind2_cat": sorted(r[0] for r in rows.select("ind2_cat").distinct().collect())}).items():
+        rows = categorize(rows, column, levels)
+    rows = drop_unused_levels(materialize(rows.dropna(subset=REQUIRED)), [*CATEGORIES, "ind2_cat"])
+    return rows.withColumns({f"{c}_code": level_code(rows, c) for c in [*CATEGORIES, "ind2_cat"]})
+
+
+def exit_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table that exit models start from; it is written with all features, but without flags that never vary."""
+    rows = materialize(featured(read_table(spark, base_dir, "firm_financials")).where(F.col("year").isin(LEARN_YEAR, LEARN_YEAR + 2)))
+    table = exit_table(with_exit(rows, LEARN_YEAR))
+    flags = [c for c in table.columns if "flag" in c and c not in EXIT_TABLE_COLUMNS]
+    varies = table.agg(*[(F.min(c) < F.max(c)).alias(c) for c in flags]).first()
+    path = f"{new_run_dir(spark, 'exit_model_table')}/table"
+    save_table(table.drop(*[c for c in flags if not varies[c]]), path)
+    return spark.read.parquet(path).select(*EXIT_TABLE_COLUMNS)
+
+
 # Choice among nested logits ----------------------------------------------------------
 
 

@@ -185,6 +185,26 @@ def amenity_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("token", "n_rows", "n_listings", "rank")
 
 
+def listing_amenity_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's amenities as sparse counts over the vocabulary: positions of its items, and how often each occurs.
+
+    Writes the vocabulary beside the vectors. A listing without items, or with an unreadable list, has empty arrays.
+    """
+    run = new_run_dir(spark, "amenity_vectors")
+    save_table(amenity_token_counts(spark, base_dir), f"{run}/vocabulary")
+    vocabulary = spark.read.parquet(f"{run}/vocabulary")
+    rows = with_amenity_text(read_table(spark, base_dir, "rental_listings"))
+    items = amenity_items(rows).groupBy("listing_id", "scrape_date", "token").agg(F.count("*").cast("int").alias("n"))
+    placed = items.join(vocabulary.select("token", "rank"), "token").groupBy("listing_id", "scrape_date")
+    counts = placed.agg(F.sort_array(F.collect_list(F.struct("rank", "n"))).alias("items"))
+    vectors = rows.select("listing_id", "scrape_date").join(counts, ["listing_id", "scrape_date"], "left").select(
+        "listing_id", "scrape_date", *[F.coalesce(F.col(f"items.{c}"), F.array().cast("array<int>")).alias(name) for c, name in (("rank", "tokens"), ("n", "counts"))],
+        F.lit(vocabulary.count()).cast("int").alias("vocabulary_size"),
+    )
+    save_table(vectors, f"{run}/vectors")
+    return spark.read.schema(vectors.schema).parquet(f"{run}/vectors")
+
+
 def category_frequency_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequency, percent and cumulative percent of property types at the latest scrape."""
     latest = latest_cleaned(spark, base_dir)
@@ -373,6 +393,20 @@ vocab AS (
 SELECT token, n_rows, n_listings, CAST(row_number() OVER (ORDER BY token) AS INTEGER) AS rank FROM vocab"""
 )
 
+LISTING_AMENITY_VECTORS_SQL = (
+    "WITH " + CLEAN_LISTINGS_CTE + """,
+items AS (
+    SELECT listing_id, scrape_date, unnest(CASE WHEN json_valid(amenities)
+        THEN TRY_CAST(from_json(amenities, '["VARCHAR"]') AS VARCHAR[]) END) AS token
+    FROM clean
+),
+vocab AS (SELECT token, CAST(row_number() OVER (ORDER BY token) AS INTEGER) AS rank FROM (SELECT DISTINCT token FROM items WHERE token IS NOT NULL)),
+counts AS (SELECT listing_id, scrape_date, rank, CAST(count(*) AS INTEGER) AS n FROM items JOIN vocab USING (token) GROUP BY ALL),
+vectors AS (SELECT listing_id, scrape_date, list(rank ORDER BY rank) AS tokens, list(n ORDER BY rank) AS counts FROM counts GROUP BY ALL)
+SELECT listing_id, scrape_date, coalesce(tokens, []) AS tokens, coalesce(counts, []) AS counts, (SELECT CAST(count(*) AS INTEGER) FROM vocab) AS vocabulary_size
+FROM clean LEFT JOIN vectors USING (listing_id, scrape_date)"""
+)
+
 CATEGORY_FREQUENCY_TABLE_SQL = (
     "WITH " + CLEAN_LISTINGS_CTE + """,
 latest AS (SELECT * FROM clean WHERE scrape_date = (SELECT max(scrape_date) FROM clean)),

@@ -13,11 +13,12 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsight.functions.scalars import season_flag
 from tabsight.operators import linear as lin
+from tabsight.operators.ranking import materialize
 from tabsight.operators.relational import result_frame
 from tabsight.sources.files import save_table
 from tabsight.sources.tables import read_table
@@ -174,6 +175,54 @@ def pool_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(F.col("month").cast("int"), "rmse", "mean_quantity", (F.col("rmse") / F.col("mean_quantity")).alias("rel_rmse"))
 
 
+def total_demand(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[int, list[str]]]:
+    """Daily tickets over all sites with the columns of the calendar models (:func:`demand_design`); a few thousand rows."""
+    total = pool_daily_tickets(spark, base_dir).groupBy("sale_date").agg(F.sum("quantity").alias("quantity"))
+    staged, terms = demand_design(calendar_features(total, holiday_dates(spark, base_dir)))
+    return materialize(staged), terms
+
+
+def trained(grams: dict[int, lin.Gram], terms: list[str], without: int | None = None) -> lin.OLSFit:
+    """The model of all years before 2016, or of all of them but one."""
+    years = [g for year, g in grams.items() if year < 2016 and year != without]
+    return lin.solve_ols(sum(years[1:], start=years[0]).sub([lin.INTERCEPT, *terms]))
+
+
+def pool_log_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily tickets of 2016 from a calendar model in logs, in which seasons and weekdays multiply.
+
+    The exponential of a forecast in logs is too low on average; half the mean squared residual corrects this. Writes the
+    error in tickets of every earlier year, when it is held out.
+    """
+    days, terms = total_demand(spark, base_dir)
+    days = days.withColumn("q_ln", F.log(F.greatest("quantity", F.lit(1.0))))
+    grams = lin.gram_by(days, "q_ln", terms[4], "year")
+
+    def forecast(fit: lin.OLSFit) -> Column:
+        return F.exp(fit.linear_predictor() + F.lit(fit.rss / fit.n / 2))
+
+    held_out = F.lit(None).cast("double")
+    for year in sorted(y for y in grams if y < 2016):
+        held_out = F.when(F.col("year") == year, forecast(trained(grams, terms[4], year))).otherwise(held_out)
+    errors = days.where("year < 2016").groupBy("year").agg(F.sqrt(F.avg((F.col("quantity") - held_out) ** 2)).alias("rmse"))
+    save_table(errors, f"{new_run_dir(spark, 'pool_log_forecast')}/cv_rmse")
+    fit = trained(grams, terms[4])
+    return days.where("year = 2016").select("sale_date", F.col("quantity").cast("long"), fit.linear_predictor().alias("fit_ln"), forecast(fit).alias("forecast"))
+
+
+def pool_forecast_misses(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The days of 2016 that the calendar model missed most, with their calendar flags."""
+    days, terms = total_demand(spark, base_dir)
+    fit = trained(lin.gram_by(days.where("year < 2016"), "quantity", terms[5], "year"), terms[5])
+    days = days.where("year = 2016").withColumn("forecast", fit.linear_predictor())
+    days = days.withColumn("error", F.col("quantity") - F.col("forecast"))
+    worst = days.orderBy(F.abs("error").desc(), "sale_date").limit(n)
+    rank = F.row_number().over(Window.orderBy(F.abs("error").desc(), "sale_date"))  # over the listed days only
+    return worst.select(
+        rank.alias("rank"), "sale_date", F.col("quantity").cast("long"), "forecast", "error", "weekday", F.col("school_off").cast("int"), F.col("holiday").cast("int")
+    )
+
+
 def monthly_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     daily = pool_daily_tickets(spark, base_dir)
     return daily.groupBy("site_code", F.trunc("sale_date", "month").alias("month")).agg(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_compare import assert_same_rows
+from tabsight.operators.categories import categorize, drop_unused_levels, level_code, levels_of
 from tabsight.operators.forests import Trees, error_decreases, forest_nodes, with_votes
 from tabsight.operators.metrics import grouped_errors
 from tabsight.plans import exit_models, firm_models as M
@@ -69,6 +70,28 @@ def test_backtest_uses_only_what_was_known(spark, mid_dir):
     assert probs[0] == pytest.approx(probs[1], nan_ok=True)
 
 
+def test_levels_survive_storage_and_unused_ones_go(spark, mid_dir, tmp_path):
+    rows = [(1, "b", 2), (2, "B", 1), (3, "a", None), (4, "c", 3)]
+    df = spark.createDataFrame(rows, "id int, kind string, size int")
+    df = categorize(categorize(df, "kind", ["c", "b", "a"]), "size", [1, 2, 3])
+    df.write.parquet(str(tmp_path / "t"))
+    back = spark.read.parquet(str(tmp_path / "t")).join(spark.createDataFrame([(1,), (2,), (3,)], "id int"), "id")
+    assert levels_of(back, "kind") == ["c", "b", "a"]
+    back = drop_unused_levels(back, ["kind", "size"])
+    assert (levels_of(back, "kind"), levels_of(back, "size")) == (["b", "a"], ["1", "2"])
+    got = back.select("id", "kind", level_code(back, "kind"), level_code(back, "size")).collect()
+    assert sorted(map(tuple, got)) == [(1, "b", 1, 2), (2, None, None, 1), (3, "a", 2, None)]
+
+    table = M.exit_model_table(spark, mid_dir)
+    rows = table.collect()
+    assert rows and len({r["comp_id"] for r in rows}) == len(rows) and {r["exit"] for r in rows} == {0, 1}
+    assert all(r[c] is not None for r in rows for c in ("ceo_age", "labor_avg_mod", "age", "region_m", "liq_assets_bs"))
+    for c in ("gender", "region_m", "urban_m", "ind2_cat"):
+        levels = levels_of(table, c)
+        assert {r[f"{c}_code"] for r in rows} - {None} == set(range(1, len(levels) + 1))
+        assert all(r[c] is None or levels[r[f"{c}_code"] - 1] == str(r[c]) for r in rows)
+
+
 @pytest.fixture(scope="module")
 def forest(spark):
     rng = np.random.default_rng(4)

@@ -13,6 +13,7 @@ CASES = [
     (L.listing_snapshot_clean, L.LISTING_SNAPSHOT_CLEAN_SQL),
     (L.amenity_category_flags, L.AMENITY_CATEGORY_FLAGS_SQL),
     (L.amenity_token_counts, L.AMENITY_TOKEN_COUNTS_SQL),
+    (L.listing_amenity_vectors, L.LISTING_AMENITY_VECTORS_SQL),
     (L.category_frequency_table, L.CATEGORY_FREQUENCY_TABLE_SQL),
     (L.host_portfolio, L.HOST_PORTFOLIO_SQL),
     (L.listing_price_changes, L.LISTING_PRICE_CHANGES_SQL),

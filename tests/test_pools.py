@@ -48,3 +48,35 @@ def test_demand_forecast_months(spark, small_dir):
     rows = P.pool_demand_forecast(spark, small_dir).collect()
     assert sorted(r.month for r in rows) == list(range(1, 13))
     assert all(r.rmse >= 0 for r in rows)
+
+
+def calendar_columns(days: list[dict], products: bool) -> np.ndarray:
+    """Intercept, trend and written-out dummies of the calendar models, from the calendar features."""
+    out = []
+    for d in days:
+        month, weekday = [float(d["month"] == m) for m in range(1, 13)], [float(d["weekday"] == w) for w in range(1, 8)]
+        off = [d["school_off"] * w for w in weekday]
+        out.append([1.0, d["trend"], *month, *weekday, d["holiday"], *off, *([d["weekend"] * m for m in month] if products else [])])
+    return np.array(out, float)
+
+
+def test_forecasts_match_regressions_on_written_out_columns(spark, mid_dir):
+    days: dict = {}
+    for r in P.pool_calendar_features(spark, mid_dir).collect():
+        day = days.setdefault(r["sale_date"], r.asDict() | {"quantity": 0})
+        day["quantity"] += r["quantity"]
+    train, test = ([d for _, d in sorted(days.items()) if (d["year"] < 2016) == early] for early in (True, False))
+    log = np.log([max(d["quantity"], 1) for d in train])
+    coef = np.linalg.lstsq(calendar_columns(train, False), log, rcond=None)[0]
+    spread = np.mean((log - calendar_columns(train, False) @ coef) ** 2)
+    fitted = calendar_columns(test, False) @ coef
+    got = sorted(P.pool_log_demand_forecast(spark, mid_dir).collect())
+    assert [(r["sale_date"], r["quantity"]) for r in got] == [(d["sale_date"], d["quantity"]) for d in test] and len(got) == 366
+    assert np.allclose([r["fit_ln"] for r in got], fitted) and np.allclose([r["forecast"] for r in got], np.exp(fitted + spread / 2))
+
+    coef = np.linalg.lstsq(calendar_columns(train, True), np.array([d["quantity"] for d in train], float), rcond=None)[0]
+    error = np.array([d["quantity"] for d in test]) - calendar_columns(test, True) @ coef
+    worst = np.argsort(-np.abs(error), kind="stable")[:10]
+    got = sorted(P.pool_forecast_misses(spark, mid_dir).collect())
+    assert [r["rank"] for r in got] == list(range(1, 11)) and [r["sale_date"] for r in got] == [test[k]["sale_date"] for k in worst]
+    assert np.allclose([r["error"] for r in got], error[worst])
