@@ -29,6 +29,7 @@ class LogitFit:
     loglik: float
     n: float
     iterations: int
+    separating: np.ndarray  # terms without a finite estimate, as they tell some rows' class for certain
 
     @property
     def deviance(self) -> float:
@@ -94,6 +95,14 @@ def _logit_sums(rows: DataFrame, xs: Sequence[str], b: np.ndarray) -> tuple[floa
     return n, grad, info, float(total[-1])
 
 
+def separating_terms(info: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Terms whose estimates run off to infinity: the information about them is gone, compared with that at the start."""
+    scale = np.sqrt(np.where(np.diag(start) > 0, np.diag(start), 1.0))
+    values, vectors = np.linalg.eigh(info / np.outer(scale, scale))
+    lost = np.abs(vectors[:, values < 1e-7])
+    return (lost > 1e-3).any(1)
+
+
 def fit_logit(
     df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-10, max_iter: int = 50
 ) -> LogitFit:
@@ -109,6 +118,7 @@ def fit_logit(
     it = 0
     for it in range(1, max_iter + 1):
         n, grad, info, new_ll = _logit_sums(rows, xs, b)
+        start = info if it == 1 else start
         try:
             step = np.linalg.solve(info, grad)
         except np.linalg.LinAlgError:
@@ -120,18 +130,21 @@ def fit_logit(
             break
     n, grad, info, loglik = _logit_sums(rows, xs, b)
     rows.unpersist()
-    try:
-        cov = np.linalg.inv(info)
-    except np.linalg.LinAlgError:
-        cov = np.linalg.pinv(info)
-    return LogitFit([INTERCEPT, *xs], b, cov, loglik, n, it)
+    separating = separating_terms(info, start)
+    cov = np.full((p, p), np.nan)
+    sound = np.flatnonzero(~separating)
+    cov[np.ix_(sound, sound)] = np.linalg.pinv(info[np.ix_(sound, sound)])
+    return LogitFit([INTERCEPT, *xs], b, cov, loglik, n, it, separating)
 
 
 def coefficient_rows(fit: LogitFit) -> list[tuple]:
-    """(term, estimate, std_error, z, p) per coefficient."""
+    """(term, estimate, std_error, z, p) per coefficient; all null for a term without a finite estimate."""
     se = fit.std_errors()
     out = []
-    for name, b, s in zip(fit.names, fit.coef, se):
+    for name, b, s, gone in zip(fit.names, fit.coef, se, fit.separating):
+        if gone:
+            out.append((name, None, None, None, None))
+            continue
         z = b / s
         out.append((name, float(b), float(s), float(z), dist.norm_two_sided_p(z)))
     return out

@@ -392,7 +392,7 @@ def grouped_ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] | st
 
     Gram sums are aggregated per group on Spark; each group's small system is
     then solved on the executors with ``mapInPandas``, so the number of groups
-    is not limited by the driver.
+    is not limited by the driver. A group with collinear regressors has null estimates.
     """
     by = as_list(by)
     sums = complete_rows(df, y, xs).groupBy(*by).agg(*_sum_exprs(y, xs))
@@ -408,6 +408,8 @@ def grouped_ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] | st
                 if g.n < min_rows:
                     continue
                 fit = solve_ols(g)
+                if fit.rank < len(terms):  # collinear: no single set of estimates
+                    fit.coef[:] = np.nan
                 se = fit.classical_se() if fit.df_resid > 0 else np.full(len(terms), np.nan)
                 for i, t in enumerate(terms):
                     rec = {c: row[c] for c in by}

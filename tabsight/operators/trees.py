@@ -56,7 +56,7 @@ def _best_splits(rows: DataFrame, y: str, xs: list[str], open_nodes: list[int],
     cand = rows.where(F.col("_node").isin(open_nodes)).select(
         "_node", F.col(y).alias("_y"),
         F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(x).cast("double").alias("v")) for i, x in enumerate(xs)])).alias("c"),
-    ).select("_node", "_y", "c.f", "c.v")
+    ).select("_node", "_y", "c.f", "c.v").where(F.col("v").isNotNull())  # unknown values take no part in a regressor's splits
     per_value = cand.groupBy("_node", "f", "v").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s"), F.sum(F.col("_y") * F.col("_y")).alias("ss")
     )
@@ -76,11 +76,11 @@ def _best_splits(rows: DataFrame, y: str, xs: list[str], open_nodes: list[int],
     sse_r = ssr - sr * sr / nr
     sse_t = F.col("sst") - F.col("st") * F.col("st") / F.col("nt")
     scored = acc.where(F.col("v_next").isNotNull() & (F.col("nl") >= min_bucket) & (nr >= min_bucket)).select(
-        "_node", "f", ((F.col("v") + F.col("v_next")) / 2).alias("thr"), (sse_t - sse_l - sse_r).alias("gain"), "nl", "sl",
+        "_node", "f", ((F.col("v") + F.col("v_next")) / 2).alias("thr"), (sse_t - sse_l - sse_r).alias("gain"), "nl", "sl", "nt", "st",
     )
     pick = Window.partitionBy("_node").orderBy(F.col("gain").desc(), F.col("f").asc(), F.col("thr").asc())
     best = scored.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).collect()
-    return {int(r["_node"]): (float(r["gain"]), int(r["f"]), float(r["thr"]), int(r["nl"]), float(r["sl"])) for r in best}
+    return {int(r["_node"]): (float(r["gain"]), int(r["f"]), float(r["thr"]), int(r["nl"]), float(r["sl"]), int(r["nt"]), float(r["st"])) for r in best}
 
 
 def _fmt(v: float) -> str:
@@ -89,14 +89,16 @@ def _fmt(v: float) -> str:
 
 def grow_tree(
     df: DataFrame, y: str, xs: list[str], max_depth: int = 30, min_split: int = 20, min_bucket: int = 7, cp: float = 0.0,
-    min_misclass_gain: float | None = None,
+    min_misclass_gain: float | None = None, keep_unknown: bool = False,
 ) -> list[Node]:
     """Greedy least-squares tree; a node splits with at least ``min_split`` rows, ``min_bucket`` per child,
     and a gain of at least ``cp`` times the root's sum of squares. Rows with a missing value are dropped.
+    With ``keep_unknown`` they stay: a regressor's splits are judged on the rows where it is known, and the
+    others go to the child that holds more of those.
 
     For a 0/1 target, ``min_misclass_gain`` instead keeps a split only when it
     lowers the misclassified count by at least that share of the root's."""
-    rows = df.dropna(subset=[y, *xs]).select(F.col(y).cast("double").alias(y), *[F.col(x).cast("double").alias(x) for x in xs])
+    rows = df.dropna(subset=[y] if keep_unknown else [y, *xs]).select(F.col(y).cast("double").alias(y), *[F.col(x).cast("double").alias(x) for x in xs])
     rows = materialize(rows.withColumn("_node", F.lit(1).cast("long")))
     stats = _node_stats(rows, y)
     n, s, ss = stats[1]
@@ -117,20 +119,20 @@ def grow_tree(
             root_miss = miss(nodes[1].n, nodes[1].total)
             chosen = {}
             for k, v in best.items():
-                nd = nodes[k]
-                drop = miss(nd.n, nd.total) - miss(v[3], v[4]) - miss(nd.n - v[3], nd.total - v[4])
+                drop = miss(v[5], v[6]) - miss(v[3], v[4]) - miss(v[5] - v[3], v[6] - v[4])
                 if v[0] > 0 and drop >= min_misclass_gain * root_miss - 1e-9:
                     chosen[k] = v
+        larger_left = {k: 2 * v[3] > v[5] for k, v in chosen.items()}
         chosen = {k: v[:3] for k, v in chosen.items()}
         if not chosen:
             break
         spark = rows.sparkSession
-        splits = spark.createDataFrame([(k, f, t) for k, (_, f, t) in chosen.items()], "_node long, _f int, _thr double")
+        splits = spark.createDataFrame([(k, f, t, larger_left[k]) for k, (_, f, t) in chosen.items()], "_node long, _f int, _thr double, _left boolean")
         value = F.element_at(F.array(*[F.col(x) for x in xs]), F.col("_f") + 1)
         moved = rows.join(F.broadcast(splits), "_node", "left").withColumn(
             "_node",
-            F.when(F.col("_f").isNull(), F.col("_node")).when(value < F.col("_thr"), F.col("_node") * 2).otherwise(F.col("_node") * 2 + 1),
-        ).drop("_f", "_thr")
+            F.when(F.col("_f").isNull(), F.col("_node")).when(F.coalesce(value < F.col("_thr"), F.col("_left")), F.col("_node") * 2).otherwise(F.col("_node") * 2 + 1),
+        ).drop("_f", "_thr", "_left")
         rows = materialize(moved)
         stats = _node_stats(rows, y)
         frontier = []

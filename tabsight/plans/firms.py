@@ -1,9 +1,8 @@
 """Firm accounts: merged filings, completed panel, exit and growth labels, ratio features.
 
 Filings arrive more than once per firm and year (restatements, exact copies).
-:func:`merge_filings` keeps a filing log keyed by (comp_id, year, filed_at), so
-applying the same filings again changes nothing, and the current firm-year
-table is the latest filing per key. Panel windows are partitioned by firm; a
+:func:`merge_filings` upserts them into a table with one row per firm and year,
+and :func:`latest_filings` reads the same rows off a whole batch. Panel windows are partitioned by firm; a
 firm holds at most one row per year, so each window partition is bounded by
 the number of years.
 """
@@ -19,6 +18,7 @@ from tabsight.operators.relational import with_scalars
 from tabsight.sources.files import save_table
 from tabsight.sources.tables import read_table
 from tabsight.sources.workspace import new_run_dir
+from tabsight.streaming.sink import apply_batch, read_current
 
 FIRST_YEAR, LAST_YEAR = 2005, 2016
 KEY = ["comp_id", "year"]
@@ -28,10 +28,17 @@ BALANCE_ITEMS = [
 ]
 
 
-def merge_filings(log: DataFrame | None, filings: DataFrame) -> DataFrame:
-    """Add filings to a filing log; a filing already in the log (same key and filed_at) is not added twice."""
-    combined = filings if log is None else log.unionByName(filings)
-    return combined.repartition(*KEY).dropDuplicates([*KEY, "filed_at"])
+def merge_filings(table: DataFrame | None, filings: DataFrame) -> DataFrame:
+    """Upsert filings into a firm-year table: the latest filing of a firm and year wins.
+
+    The table remembers when each of its filings was made (column ``filings``), so applying filings again, in any order
+    and any number of times, changes nothing, and ``n_filings`` counts each of them once.
+    """
+    rows = filings.withColumn("filings", F.array("filed_at"))
+    rows = rows if table is None else table.drop("n_filings").unionByName(rows)
+    values = F.struct(*[F.col(c) for c in rows.columns if c not in (*KEY, "filings")])
+    merged = rows.groupBy(*KEY).agg(F.max_by(values, F.col("filed_at")).alias("r"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("filings")))).alias("filings"))
+    return merged.select(*KEY, "r.*", F.size("filings").alias("n_filings"), "filings")
 
 
 def latest_filings(log: DataFrame) -> DataFrame:
@@ -52,9 +59,10 @@ def latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def firm_filings_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The firm-year table: latest filing per firm and year, built by upserting the filings into an empty log."""
-    log = merge_filings(None, read_table(spark, base_dir, "firm_financials"))
-    return latest_filings(log).select(
+    """The firm-year table: filings upserted by firm and year into a written table, the latest filing of each kept."""
+    table = f"{new_run_dir(spark, 'firm_years')}/table"
+    apply_batch(table, merge_filings, read_table(spark, base_dir, "firm_financials"), "filings", 0)
+    return read_current(spark, table).select(
         "comp_id", "year", "sales", "filed_at", "n_filings", "curr_assets", "fixed_assets", "intang_assets",
         "founded_year", "ind2",
     )

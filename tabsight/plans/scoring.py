@@ -48,7 +48,7 @@ def exit_logit_margins(spark: SparkSession, base_dir: str) -> DataFrame:
     rows, terms, groups = exit_design(spark, base_dir)
     fit = fit_logit(rows, "y", terms)
     ame = average_marginal_effects(rows, fit, NUMERIC_TERMS, groups)
-    out = [(t, b, s, z, p, ame.get(t), fit.deviance) for t, b, s, z, p in coefficient_rows(fit)]
+    out = [(t, b, s, z, p, None if b is None else ame.get(t), fit.deviance) for t, b, s, z, p in coefficient_rows(fit)]
     return result_frame(
         spark, out, "term string, estimate double, std_error double, z double, p double, ame double, deviance double"
     )

@@ -17,7 +17,10 @@ NA = "NA"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as header CSV files with ``NA`` for missing values."""
+    """Write ``df`` as header CSV files with ``NA`` for missing values; spaces around text are kept.
+
+    A text value ``NA`` looks the same as a missing one, and is read back as missing.
+    """
     out = df.select(
         [
             F.when(F.col(f.name), F.lit("TRUE"))
@@ -31,6 +34,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     (
         out.write.mode(mode)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", NA)
         .option("emptyValue", '""')
         .option("quote", '"')

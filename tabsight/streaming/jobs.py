@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.plans.firms import KEY as FIRM_KEY
-from tabsight.plans.firms import latest_filings
+from tabsight.plans.firms import merge_filings
 from tabsight.plans.listings import merge_snapshots, snapshot_rows
 from tabsight.sources.tables import SCHEMAS
 from tabsight.streaming.sink import read_current, upsert_batches
@@ -36,22 +35,9 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 # Firm filings -----------------------------------------------------------------
 
 
-def merge_filing_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold new (already de-duplicated) filings into the firm-year table; the latest filed_at wins."""
-    fresh = latest_filings(batch)
-    if current is None:
-        return fresh
-    both = current.unionByName(fresh)
-    payload = F.struct(*[F.col(c) for c in both.columns if c not in (*FIRM_KEY, "n_filings")])
-    return both.groupBy(*FIRM_KEY).agg(
-        F.max_by(payload, F.col("filed_at")).alias("r"), F.sum("n_filings").cast("int").alias("n_filings")
-    ).select(*FIRM_KEY, "r.*", "n_filings")
-
-
 def run_filings_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Upsert filings from arriving files; a filing (firm, year, filed_at) is counted once across the stream."""
-    stream = _source(spark, "firm_financials", source_dir, files_per_batch).dropDuplicates([*FIRM_KEY, "filed_at"])
-    _run(stream, upsert_batches(table_dir, merge_filing_batch), checkpoint)
+    """Upsert filings from arriving files. The table itself knows its filings, so the stream keeps no state."""
+    _run(_source(spark, "firm_financials", source_dir, files_per_batch), upsert_batches(table_dir, merge_filings), checkpoint)
 
 
 # Listings ---------------------------------------------------------------------

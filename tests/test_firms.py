@@ -31,8 +31,8 @@ def test_latest_on_odd_rows(spark, data_root):
 
 def test_merge_is_idempotent(spark, small_dir):
     filings = read_table(spark, small_dir, "firm_financials")
-    once = FM.latest_filings(FM.merge_filings(None, filings))
-    twice = FM.latest_filings(FM.merge_filings(FM.merge_filings(None, filings), filings))
+    once = FM.merge_filings(None, filings)
+    twice = FM.merge_filings(FM.merge_filings(None, filings), filings)
     cols = ["comp_id", "year", "sales", "filed_at", "n_filings"]
     assert sorted(once.select(cols).collect()) == sorted(twice.select(cols).collect())
 
