@@ -7,6 +7,9 @@ as they are exact, it finds the N best segmentations in order without a detour.
 No piece spans the gap before a word, so the lattice falls apart at these gaps. The forward pass therefore runs once
 per distinct word, for all new words of a batch at once in NumPy. It also tells how much a word's second-best
 spelling costs, and only the words where that is least can differ in a text's N best segmentations.
+
+A model that was trained by merging pairs scores its pieces by merge rank, not by probability. The best segmentation is
+then the one with the best sum of ranks, which often differs from what merging in order gives.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ BEST = 3
 # Words that a Python worker remembers before it starts afresh, and letters of words spelled at once.
 KNOWN_WORDS = 400_000
 GROUP_LETTERS = 1_000_000
+# Longer words are spelled one by one.
+LONG_WORD = 2_000
 
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
 _WORST = -1e30
@@ -92,6 +97,13 @@ class Lattice:
         ids, first, sizes = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         best, gap = np.zeros(len(words)), np.full(len(words), np.inf)
         at = made = 0
+        while at < len(order) and len(words[order[at]]) > LONG_WORD:
+            k = order[at]
+            found, best[k], gap[k] = self._spell_long(words[k])
+            ids.append(found)
+            sizes[k], first[k] = len(found), made
+            made += len(found)
+            at += 1
         while at < len(order):
             part = order[at : at + max(1, GROUP_LETTERS // (8 * len(words[order[at]]) + 8))]
             at += len(part)
@@ -159,6 +171,55 @@ class Lattice:
             found[found == -1] = [self.bytes[b] for x in spelled for b in x]
         return found, np.bincount(owner, minlength=rows), total, total - second
 
+    def _edges(self, word: str) -> list[list[tuple[int, int, float]]]:
+        """For each place in a word, the pieces that end there as (start, piece, score), from long to short.
+
+        All places take the same step down the prefix tree at once. Piece -1 is a letter without a piece of its own.
+        """
+        into: list[list[tuple[int, int, float]]] = [[] for _ in range(len(word) + 1)]
+        letters = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        start, node, found = np.arange(len(letters)), self._first[letters], []
+        found.append((1, start, np.where(node >= 0, self._ends[node], -1)))
+        start, node = start[node >= 0], node[node >= 0]
+        for n in range(2, self.longest + 1):
+            inside = start + n <= len(letters)
+            start, node = start[inside], node[inside]
+            if not len(start):
+                break
+            keys = (node << 21) + letters[start + n - 1]
+            place = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+            on = self._keys[place] == keys
+            start, node = start[on], self._nodes[place[on]]
+            ends = self._ends[node]
+            found.append((n, start[ends >= 0], ends[ends >= 0]))
+        for n, starts, pieces in reversed(found):
+            for i, piece, value in zip(starts.tolist(), pieces.tolist(), self._score[pieces].tolist()):
+                into[i + n].append((i, piece, value))
+        return into
+
+    def _spell_long(self, word: str) -> tuple[np.ndarray, float, float]:
+        """Pieces and score of one word, and the cost of its second-best spelling."""
+        into = self._edges(word)
+        forward, back = [0.0] + [_WORST] * len(word), [(0, 0)] * (len(word) + 1)
+        for end in range(1, len(into)):
+            for i, piece, value in into[end]:
+                if forward[i] + value > forward[end]:
+                    forward[end], back[end] = forward[i] + value, (i, piece)
+        used, path, end = set(), [], len(word)
+        while end:
+            start, piece = back[end]
+            used.add((start, end))
+            path.append(piece)
+            end = start
+        rest, second = [_WORST] * len(word) + [0.0], -np.inf
+        for end in range(len(word), 0, -1):
+            for i, _, value in into[end]:
+                through = value + rest[end]
+                rest[i] = max(rest[i], through)
+                if (i, end) not in used:
+                    second = max(second, forward[i] + through)
+        return self._with_bytes(word, path[::-1]), forward[-1], forward[-1] - second
+
     def _step(self, score, back, piece, edges, i, n, live, ids) -> None:
         new = score[i, live] + self._score[ids]
         better = new > score[i + n, live]
@@ -180,16 +241,11 @@ class Lattice:
 
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The n best spellings of a word with their scores, best first: backward A* over exact forward scores."""
-        into: list[list[tuple[int, int, float]]] = [[] for _ in range(len(word) + 1)]
+        into = self._edges(word)
         forward = [0.0] + [_WORST] * len(word)
-        for i in range(len(word)):
-            for k in range(i + 1, min(len(word), i + self.longest) + 1):
-                piece = self.pieces.get(word[i:k], -1)
-                if piece >= 0 or k == i + 1:
-                    value = self.scores[piece] if piece >= 0 else self.unknown
-                    into[k].append((i, piece, value))
-                    forward[k] = max(forward[k], forward[i] + value)
-        heap, out, made = [(-forward[-1], 0, len(word), 0.0, None)], [], 1
+        for k in range(1, len(into)):
+            forward[k] = max((forward[i] + value for i, _, value in into[k]), default=_WORST)
+        heap, out, made = [(-forward[-1], 0, len(word), 0.0, None)], [], -1
         while heap and len(out) < n:
             _, _, place, behind, path = heappop(heap)
             if not place:
@@ -199,9 +255,9 @@ class Lattice:
                     path = path[1]
                 out.append((behind, self._with_bytes(word, ids).tolist()))
                 continue
-            for i, piece, value in into[place]:
+            for i, piece, value in reversed(into[place]):  # of equal scores the newest goes on, so that ties are not all tried
                 heappush(heap, (-(forward[i] + value + behind), made, i, behind + value, (piece, path)))
-                made += 1
+                made -= 1
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -214,7 +270,7 @@ def _lattice(model: bytes) -> Lattice:
     return Lattice(model)
 
 
-def _encoder(model: bytes, best: int):
+def _encoder(model: bytes, best: int, check: bool):
     def run(batches):
         lattice = _lattice(model)
         known: dict[str, int] = {}
@@ -239,7 +295,13 @@ def _encoder(model: bytes, best: int):
                 offsets = np.concatenate([[0], ends])[cuts].astype(np.int32)
                 sums, gaps = np.concatenate([[0.0], np.cumsum(scores[word])])[cuts], gaps[word]
                 ways = [_n_best(lattice, t, total, gaps[i:j], best) for t, total, i, j in zip(texts, np.diff(sums).tolist(), cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.ListArray.from_arrays(offsets, pieces), pa.array(ways, _N_BEST)], names=["id", "pieces", "n_best"])
+                columns, names = [batch.column(0)[a:b], pa.ListArray.from_arrays(offsets, pieces), pa.array(ways, _N_BEST)], ["id", "pieces", "n_best"]
+                if check:
+                    spelled, cuts = pieces.tolist(), offsets.tolist()
+                    back = [lattice.decode(spelled[i:j]) for i, j in zip(cuts, cuts[1:])]
+                    columns.append(pa.array([x == (t or "") for x, t in zip(back, batch.column(1)[a:b].to_pylist())]))
+                    names.append("restored")
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
@@ -282,8 +344,8 @@ def read_model(model_file: str | None = None) -> bytes:
         return f.read()
 
 
-def encode(docs: DataFrame, model: bytes, best: int = BEST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return (id, pieces, n_best) for every row of ``docs``.
+def encode(docs: DataFrame, model: bytes, best: int = BEST, id_col: str = "doc_id", text_col: str = "text", check: bool = False) -> DataFrame:
+    """Return (id, pieces, n_best) for every row of ``docs``, and with ``check`` also whether decoding gives the text back.
 
     ``pieces`` are the ids of the best segmentation. ``n_best`` lists the ``best`` best ones, or all if there are
     fewer, with their scores; each is given by the words whose pieces differ from the best. A null or empty text has
@@ -292,7 +354,8 @@ def encode(docs: DataFrame, model: bytes, best: int = BEST, id_col: str = "doc_i
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, pieces array<int>, n_best array<struct<score: double, changes: array<struct<word: int, pieces: array<int>>>>>"
-    return rows.mapInArrow(_encoder(model, best), schema).withColumnRenamed("id", id_col)
+    schema += ", restored boolean" if check else ""
+    return rows.mapInArrow(_encoder(model, best, check), schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
@@ -302,5 +365,5 @@ def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", pieces_col:
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pieces and the three best segmentations of all documents."""
-    return encode(read_table(spark, base_dir, "documents"), read_model())
+    """Pieces and the three best segmentations of all documents, and whether the pieces give the text back."""
+    return encode(read_table(spark, base_dir, "documents"), read_model(), check=True)

@@ -87,6 +87,20 @@ def test_best_spellings_match_all_spellings(model):
         assert best[0] == every[0] and gap[0] == (every[0] - every[1] if len(every) > 1 else math.inf)
 
 
+def test_long_words_are_spelled_like_short_ones(model, monkeypatch):
+    lattice = pieces.Lattice(model)
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdeé漢 ", k=rng.randint(1, 60))) for _ in range(100)]
+    short = lattice.spell(words)
+    monkeypatch.setattr(pieces, "LONG_WORD", 0)
+    long = lattice.spell(words)
+    assert all(sorted(a.tolist()) == sorted(b.tolist()) for a, b in zip(short, long))
+    for word in ("a" * 100_000, "".join(rng.choices("abcdefghijklmno", k=100_000))):
+        ids, _, _, best, _ = lattice.spell([word])
+        ways = lattice.n_best(word, 3)
+        assert len(ways) == 3 and ways[0][0] == best[0] and lattice.decode(ids.tolist()) == word[1:]
+
+
 def test_n_best_of_a_text_are_in_order(spark, model):
     got = pieces.encode(spark.createDataFrame([(1, "the thing and the other thing")], "doc_id int, text string"), model, best=4).first()
     scores = [w["score"] for w in got["n_best"]]
@@ -118,7 +132,28 @@ def test_every_strict_span_is_reported(spark):
     assert len(rows) == len(PERSONAL)
     for r in rows:
         strict = {f"{personal_data.KINDS[k]}:{a}:{b}" for k, a, b in personal_data.strict_spans(PERSONAL[r["doc_id"]] or "")}
-        assert strict <= set(r["spans"].split(",")) and len(strict) == sum(r[f"n_{k}"] for k in personal_data.KINDS)
+        assert strict <= set(r["spans"].split(",")) and len(strict) == sum(r[f"n_{k}"] for k in personal_data.STRICT_KINDS)
+
+
+def test_other_forms_are_found_and_clean_texts_left_alone(spark):
+    rng = random.Random(8)
+    words = "the river and houses internationalisation of 2024-05-17 are 1234567890123 wide in part-number AB12".split()
+
+    def text(extra: str) -> str:
+        own = rng.choices(words, k=20)
+        return " ".join([*own[:9], extra, *own[9:]])
+
+    # Passwords, tokens and phone numbers are made up for the test.
+    def code(n: int) -> str:
+        return "".join(rng.choices("0123456789abcdef", k=n))
+
+    rows = [text(rng.choice([f"password={code(18)}", f'token = "{code(40)}"'])) for _ in range(300)]
+    rows += [text(f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}") for _ in range(300)] + [text("") for _ in range(400)]
+    found = {r["doc_id"]: r for r in personal_data.personal_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect()}
+    kinds = [{s.split(":")[0] for s in found[i]["spans"].split(",") if s} for i in range(1000)]
+    assert sum("secret" in k for k in kinds[:300]) > 290 and sum("phone" in k for k in kinds[300:600]) > 290
+    assert sum(map(bool, kinds[600:])) < 5
+    assert all(found[i]["n_spans"] == len([s for s in found[i]["spans"].split(",") if s]) for i in found)
 
 
 def test_neighbours_match_all_pairs(spark):
