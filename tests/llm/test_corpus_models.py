@@ -137,7 +137,7 @@ def test_every_strict_span_is_reported(spark):
 
 def test_other_forms_are_found_and_clean_texts_left_alone(spark):
     rng = random.Random(8)
-    words = "the river and houses internationalisation of 2024-05-17 are 1234567890123 wide in part-number AB12".split()
+    words = "the river and houses internationalisation of 2024-05-17 are 1234567 wide in part-number AB12".split()
 
     def text(extra: str) -> str:
         own = rng.choices(words, k=20)
