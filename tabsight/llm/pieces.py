@@ -36,6 +36,8 @@ KNOWN_WORDS = 400_000
 GROUP_LETTERS = 1_000_000
 # Longer words are spelled one by one.
 LONG_WORD = 2_000
+# Text bytes that are split into words at once.
+SLICE_BYTES = 1 << 20
 
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
 _WORST = -1e30
@@ -276,7 +278,7 @@ def _encoder(model: bytes, best: int, check: bool):
         known: dict[str, int] = {}
         table = [np.zeros(0, kind) for kind in (np.int32, np.int64, np.int64, float, float)]
         for batch in batches:
-            for a, b, _, _ in text_slices(batch.column(1)):
+            for a, b, _, _ in text_slices(batch.column(1), SLICE_BYTES):
                 texts = [_WORDS.findall(" " + t) if t else [] for t in batch.column(1)[a:b].to_pylist()]
                 if len(known) > KNOWN_WORDS:
                     known, table = {}, [x[:0] for x in table]
