@@ -25,17 +25,24 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return docs.toDF(*names.values()), names
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """:func:`_numbered` with ``id`` and ``digest``, which tell documents apart even if an id has several texts."""
+    rows, names = _numbered(docs)
+    digest = F.xxhash64(F.sha2(F.coalesce(names["text"], F.lit("")), 256))
+    return rows.withColumns({"id": F.col(names["doc_id"]), "digest": digest}), names
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a language: those without letters. Prototypes are learned from all labelled texts."""
-    rows, names = _numbered(docs)
-    found = language.identify(rows, language.learn_prototypes(docs), list(names.values()), text_col=names["text"])
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*names.values()).toDF(*docs.columns)
+    rows, names = _keyed(docs)
+    found = language.identify(rows, language.learn_prototypes(docs), ["id", "digest"], text_col=names["text"])
+    unknown = written(spark, found.where(F.col("lang_pred") == language.UNKNOWN).select("id", "digest").distinct(), "unknown")
+    return rows_without(rows, unknown).select(*names.values()).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts, and one row of a document that is there several times."""
-    rows, names = _numbered(docs)
-    rows = rows.withColumn("id", F.col(names["doc_id"])).withColumn("digest", F.xxhash64(F.sha2(F.coalesce(names["text"], F.lit("")), 256)))
+    rows, names = _keyed(docs)
     copies = exact_copies.exact_copies(docs).select(F.col("doc_id").alias("id"), F.xxhash64("text_sha256").alias("digest"), "kept")
     copies = written(spark, copies.groupBy("id", "digest").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"), "copies")
     repeated = copies.where("kept").select("id", "digest")
