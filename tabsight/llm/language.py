@@ -40,18 +40,23 @@ class TrigramVectors:
     def __init__(self, dimensions: int, seed: int = 7):
         letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (_LETTERS, dimensions))
         self._places = [np.roll(letters, shift, axis=1) for shift in (2, 1, 0)]
-        self._made = np.zeros(_LETTERS**3, bool)
-        self._vectors = np.zeros((_LETTERS**3, dimensions), np.int8)
+        self._row = np.full(_LETTERS**3, -1, np.int32)  # where a trigram's vector is, once it is made
+        self._vectors = np.zeros((_ROWS, dimensions), np.int8)
+        self._made = 0
 
     def bundle(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        new = codes[~self._made[codes]]
+        new = codes[self._row[codes] < 0]
         if len(new):
             a, b, c = self._places
-            self._vectors[new] = a[new // _LETTERS**2] * b[new // _LETTERS % _LETTERS] * c[new % _LETTERS]
-            self._made[new] = True
+            end = self._made + len(new)
+            if end > len(self._vectors):
+                self._vectors = np.concatenate([self._vectors, np.zeros((end, self._vectors.shape[1]), np.int8)])
+            self._vectors[self._made : end] = a[new // _LETTERS**2] * b[new // _LETTERS % _LETTERS] * c[new % _LETTERS]
+            self._row[new] = np.arange(self._made, end)
+            self._made = end
         out = np.zeros(self._vectors.shape[1])
         for k in range(0, len(codes), _ROWS):
-            out += counts[k : k + _ROWS].astype(np.float32) @ self._vectors[codes[k : k + _ROWS]].astype(np.float32)
+            out += counts[k : k + _ROWS].astype(np.float32) @ self._vectors[self._row[codes[k : k + _ROWS]]].astype(np.float32)
         return out
 
 
