@@ -49,3 +49,20 @@ def test_lasso_path_shape(spark, mid_dir):
         assert len({r["cv_rmse"] for r in at}) == 1
     counts = [sum(1 for r in rows if r["lambda"] == lam) for lam in lams]
     assert counts[0] >= counts[-1]
+
+
+def test_forest_errors_by_group_and_importance(spark, mid_dir, monkeypatch):
+    """A small forest is enough for the laws: groups add up to the whole, and shares to one."""
+    monkeypatch.setattr(R, "FOREST_TREES", 5)
+    monkeypatch.setattr(R, "FOREST_GRID", [(5, 10)])
+    rows = R.rental_holdout_by_group(spark, mid_dir).collect()
+    whole = next(r for r in rows if r["dimension"] == "all")
+    assert whole["level"] == "All"
+    for dimension in ("size", "property_type", "neighbourhood"):
+        own = [r for r in rows if r["dimension"] == dimension]
+        assert sum(r["n"] for r in own) == whole["n"]
+        assert math.isclose(sum(r["n"] * r["rmse"] ** 2 for r in own), whole["n"] * whole["rmse"] ** 2)
+        assert math.isclose(sum(r["n"] * r["mean_price"] for r in own), whole["n"] * whole["mean_price"])
+    shares = R.rental_forest_importance(spark, mid_dir).collect()
+    for level in ("term", "group"):
+        assert math.isclose(sum(r["share"] for r in shares if r["level"] == level), 1.0)
