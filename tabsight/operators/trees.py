@@ -1,4 +1,4 @@
-"""Regression trees with exact splits, cost-complexity pruning and boosting grids.
+"""Regression trees with exact splits, cost-complexity pruning and cross-validated boosting.
 
 Exact trees grow level by level. For every open node one aggregate gives
 count, sum and sum of squares of the target per (node, regressor, distinct
@@ -18,14 +18,10 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsight.operators.ranking import materialize
-from tabsight.operators.relational import result_frame
-from tabsight.operators.sampling import assign_folds
 
 
 @dataclass
@@ -218,28 +214,3 @@ def boosting_cv(
     return {
         (d, t): sum(math.sqrt(by_setting[d, f][t - 1]) for f in range(1, k + 1)) / k for d in depths for t in trees
     }
-
-
-def boosting_grid(
-    prepared: DataFrame, y: str = "lnprice", key: str = "offer_id", depths=(1, 5, 10), trees=(250, 500),
-    rate: float = 0.1, min_leaf: int = 20, k: int = 5, seed: int = 20240701,
-) -> DataFrame:
-    """5-fold CV RMSE of boosted trees per (depth, trees, rate)."""
-    num = ["stars", "distance", "rating", "ratingta", "rating_missing", "ratingta_missing", "scarce_room"]
-    rows = prepared.dropna(subset=[y, "stars", "distance"]).select(key, y, *num, "accommodation_type", "offer_cat")
-    rows = rows.fillna({"accommodation_type": "NA", "offer_cat": "NA"})
-    idx = StringIndexer(inputCols=["accommodation_type", "offer_cat"], outputCols=["_acc", "_offer"], stringOrderType="alphabetAsc").fit(rows)
-    rows = idx.transform(rows)
-    feats = VectorAssembler(inputCols=[*num, "_acc", "_offer"], outputCol="features", handleInvalid="keep")
-    assembled = feats.transform(rows.fillna(0.0, subset=num)).select(key, y, "features")
-    data = packed(materialize(assign_folds(assembled, key, k, seed)))
-    estimator = GBTRegressor(
-        labelCol=y, featuresCol="features", stepSize=rate, minInstancesPerNode=min_leaf, maxBins=64, seed=seed,
-        checkpointInterval=10,
-    )
-    errors = boosting_cv(data, estimator, depths, trees, k)
-    best = min(errors.values())
-    return result_frame(
-        prepared.sparkSession, [(d, t, rate, float(v), v == best) for (d, t), v in sorted(errors.items())],
-        "depth int, n_trees int, rate double, cv_rmse double, best boolean",
-    )
