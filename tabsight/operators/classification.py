@@ -190,54 +190,146 @@ def standardise_columns(df: DataFrame, xs: Sequence[str]) -> tuple[DataFrame, np
     return df.withColumns(cols), means, sds
 
 
-def fit_logit_lasso(
-    rows: DataFrame, xs: Sequence[str], lam: float, warm: np.ndarray | None = None, tol: float = 1e-9, max_iter: int = 100,
-) -> tuple[np.ndarray, float]:
-    """L1-penalised logit: minimise -loglik/n + lam * sum|b_j| (intercept free) over rows with ``_y`` and ``xs``.
-
-    Proximal Newton: each outer step is one distributed pass for the gradient
-    and information at the current coefficients; the penalised quadratic model
-    is then solved by coordinate descent on the driver (p x p), with step
-    halving whenever the objective would rise. Returns (coefficients, objective).
+@dataclass
+class L1Fit:
+    coef: np.ndarray
+    objective: float  # -loglik / n + penalty * sum|b_j|
+    held_out_error: float  # mean squared error of the probabilities in the fold left out; NaN if none was
+
+
+def _solved(b: np.ndarray, grad: np.ndarray, info: np.ndarray, lam: float, guess: np.ndarray) -> np.ndarray | None:
+    """The exact minimum if ``guess`` has the right terms and signs, else None."""
+    used = np.append(0, 1 + np.flatnonzero(guess[1:]))
+    sign = np.append(0, np.sign(guess[used[1:]]))
+    target = grad + info @ b
+    out = np.zeros(len(b))
+    try:
+        out[used] = np.linalg.solve(info[np.ix_(used, used)], target[used] - lam * sign)
+    except np.linalg.LinAlgError:
+        return None
+    pull = np.abs(target - info @ out)
+    return out if (sign * out[used] >= 0).all() and (np.delete(pull, used) <= lam * (1 + 1e-9)).all() else None
+
+
+def _shrunk_steps(b: np.ndarray, grad: np.ndarray, info: np.ndarray, lam: np.ndarray, tol: float) -> np.ndarray:
+    """Minimise each model's quadratic approximation at ``b`` plus its penalty.
+
+    Coordinate descent over all models at once finds which terms a model uses; one linear system then gives their values.
+    Terms without information stay where they are. Where terms outnumber rows there may be no single minimum; the descent
+    then ends after some sweeps, and the next pass goes on from there.
     """
-    p = len(xs) + 1
-    b = np.zeros(p) if warm is None else warm.copy()
+    beta = b.copy()
+    known = np.einsum("mjj->mj", info) > 0
+    open_ = np.arange(len(b))
+    for sweep in range(1, 201):
+        last = beta[open_]
+        now, rows, start = last.copy(), info[open_], b[open_]
+        for j in np.flatnonzero(known[open_].any(0)):
+            on = known[open_, j]
+            a = np.where(on, rows[:, j, j], 1.0)
+            u = now[:, j] + (grad[open_, j] - np.einsum("mk,mk->m", rows[:, j], now - start)) / a
+            new = u if j == 0 else np.sign(u) * np.maximum(np.abs(u) - lam[open_] / a, 0)
+            now[:, j] = np.where(on, new, now[:, j])
+        beta[open_] = now
+        left = np.abs(now - last).max(1) >= tol
+        if sweep % 10 == 0:
+            for k in np.flatnonzero(left):
+                terms = np.flatnonzero(known[open_[k]])
+                exact = _solved(start[k, terms], grad[open_[k], terms], rows[k][np.ix_(terms, terms)], lam[open_[k]], now[k, terms])
+                if exact is not None:
+                    beta[open_[k], terms], left[k] = exact, False
+        open_ = open_[left]
+        if not len(open_):
+            break
+    return beta
 
-    def objective(ll: float, n: float, coef: np.ndarray) -> float:
-        return -ll / n + lam * float(np.abs(coef[1:]).sum())
 
-    n, grad, info, ll = _logit_sums(rows, xs, b)
-    f_b = objective(ll, n, b)
-    for _ in range(max_iter):
-        g = grad / n
-        h = info / n
-        beta = b.copy()
-        for _sweep in range(10000):
-            delta = 0.0
-            for j in range(p):
-                a = h[j, j]
-                if a <= 0:
-                    continue
-                c = -g[j] + h[j] @ (beta - b) - a * (beta[j] - b[j])
-                u = b[j] - c / a
-                new = u if j == 0 else np.sign(u) * max(abs(u) - lam / a, 0.0)
-                delta = max(delta, abs(new - beta[j]))
-                beta[j] = new
-            if delta < tol * 0.1:
-                break
-        step = 1.0
-        while True:
-            cand = b + step * (beta - b)
-            n2, grad2, info2, ll2 = _logit_sums(rows, xs, cand)
-            f_c = objective(ll2, n2, cand)
-            if f_c <= f_b + 1e-15 * max(1.0, abs(f_b)) or step < 1e-6:
-                break
-            step /= 2
-        moved = float(np.max(np.abs(cand - b)))
-        b, grad, info, f_b = cand, grad2, info2, f_c
-        if moved < tol:
+def fit_l1_logits(
+    rows: DataFrame, xs: Sequence[str], penalties: Sequence[float], folds: Sequence[int] = (), tol: float = 1e-9, max_passes: int = 500,
+) -> dict[tuple[float, int], L1Fit]:
+    """L1-penalised logits for every penalty, on all rows (fold 0) and without each of ``folds``.
+
+    ``rows`` has ``_y``, ``xs`` and, if folds are left out, ``fold``. All models minimise -loglik/n + penalty * sum|b_j|
+    (intercept free) together by Newton steps: one pass over the rows returns the gradient of each model, and the
+    information about those terms only that are non-zero in it or could become so. A model whose objective would rise
+    halves its step and tries again in the next pass. Where one class only occurs, the intercept grows until the
+    probabilities are all but certain. Without rows there is no fit, and coefficients are 0.
+    """
+    keys = [(float(lam), k) for lam in penalties for k in (0, *folds)]
+    lam = np.array([k[0] for k in keys])
+    left_out = np.array([k[1] for k in keys])
+    m, p = len(keys), len(xs) + 1
+    b, aim, step = np.zeros((m, p)), np.zeros((m, p)), np.ones(m)
+    objective, gained, error = np.full(m, np.inf), np.full(m, np.inf), np.full(m, np.nan)
+    grad, info = np.zeros((m, p)), np.zeros((m, p, p))
+    terms = [np.array([0]) for _ in keys]
+    open_ = np.arange(m)
+    data = rows.select("_y", F.col("fold").cast("int") if folds else F.lit(-1).alias("fold"), F.array(*[F.col(x).cast("double") for x in xs]).alias("x")).cache()
+    for _ in range(max_passes):
+        tried = b + step[:, None] * (aim - b)
+        sums = _l1_sums(data, tried[open_], left_out[open_], [terms[i] for i in open_])
+        if sums is None:
+            break
+        for i, (n, loglik, n_out, squares, g, h) in zip(open_, sums):
+            new = -loglik / n + lam[i] * np.abs(tried[i, 1:]).sum()
+            if new > objective[i] + 1e-15 * max(1.0, abs(objective[i])) and step[i] >= 1e-6:
+                step[i] /= 2
+                continue
+            gained[i] = objective[i] - new if step[i] == 1 else np.inf
+            b[i], objective[i], step[i] = tried[i], new, 1.0
+            error[i] = squares / n_out if n_out else np.nan
+            grad[i], info[i] = g / n, 0.0
+            info[i][np.ix_(terms[i], terms[i])] = h / n
+        ready = open_[step[open_] == 1]
+        if len(ready):
+            aim[ready] = _shrunk_steps(b[ready], grad[ready], info[ready], lam[ready], tol / 10)
+        done = []
+        for i in ready:
+            wanted = np.union1d(terms[i], 1 + np.flatnonzero(np.abs(grad[i, 1:]) > lam[i]))
+            settled = len(wanted) == len(terms[i]) and (np.abs(aim[i] - b[i]).max() < tol or gained[i] < 1e-11 * objective[i])
+            if settled or objective[i] < 1e-12:
+                done.append(i)
+            terms[i] = wanted
+        open_ = np.setdiff1d(open_, done)
+        if not len(open_):
             break
-    return b, f_b
+    data.unpersist()
+    return {key: L1Fit(b[i], float(objective[i]), float(error[i])) for i, key in enumerate(keys)}
+
+
+def _l1_sums(data: DataFrame, coef: np.ndarray, left_out: np.ndarray, terms: list[np.ndarray]) -> list[tuple] | None:
+    """Per model: rows, log-likelihood, rows left out and their squared errors, gradient, and information about ``terms``."""
+    m, p = coef.shape
+    sizes = [len(t) ** 2 for t in terms]
+
+    def partial(batches):
+        import pandas as pd
+
+        head, grad, info = np.zeros((4, m)), np.zeros((p, m)), [np.zeros((len(t), len(t))) for t in terms]
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"])])
+            y = pdf["_y"].to_numpy(float)[:, None]
+            used = pdf["fold"].to_numpy()[:, None] != left_out
+            eta = x @ coef.T
+            prob = 0.5 * (1.0 + np.tanh(0.5 * eta))
+            head += [used.sum(0), np.where(used, y * eta - np.logaddexp(0, eta), 0).sum(0), (~used).sum(0), np.where(used, 0, (y - prob) ** 2).sum(0)]
+            grad += x.T @ np.where(used, y - prob, 0)
+            weight = np.where(used, prob * (1 - prob), 0)
+            for i, t in enumerate(terms):
+                info[i] += (x[:, t] * weight[:, i : i + 1]).T @ x[:, t]
+        yield pd.DataFrame({"s": [np.concatenate([head.ravel(), grad.T.ravel(), *[h.ravel() for h in info]]).tolist()]})
+
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    total = data.mapInPandas(partial, "s array<double>").agg(Summarizer.sum(array_to_vector("s")).alias("s")).first()["s"].toArray()
+    head, grad, info = np.split(total, [4 * m, 4 * m + m * p])
+    if not len(total) or not head[:m].all():
+        return None
+    head, grad, info = head.reshape(4, m), grad.reshape(m, p), np.split(info, np.cumsum(sizes)[:-1])
+    return [(*head[:, i], grad[i], info[i].reshape(len(t), len(t))) for i, t in enumerate(terms)]
 
 
 def logit_probability(names: Sequence[str], coef: np.ndarray) -> Column:

@@ -1,4 +1,4 @@
-"""Wide-design Gram sums, L1 logit and ARMA likelihood against direct NumPy computations on made-up data."""
+"""Wide-design Gram sums, L1 logit, forest curves and ARMA likelihood against direct computations on made-up data."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tabsight.functions import arma
 from tabsight.operators import classification as C
 from tabsight.operators import linear as lin
+from tabsight.plans import exit_models
 
 
 def test_gram_blocks_match_numpy(spark):
@@ -59,14 +61,38 @@ def test_l1_logit_reaches_the_optimum(spark):
     x = rng.normal(size=(n, p))
     y = (rng.random(n) < 1 / (1 + np.exp(-(0.5 + 1.5 * x[:, 0] - x[:, 1])))).astype(float)
     cols = [f"x{i}" for i in range(p)]
-    df = spark.createDataFrame([(float(v), *map(float, r)) for v, r in zip(y, x)], ", ".join(["_y double"] + [f"{c} double" for c in cols]))
-    for lam in (0.1, 0.01, 0.001):
-        coef, obj = C.fit_logit_lasso(df, cols, lam)
-        ref = _prox_gradient(x, y, lam)
-        assert obj <= _logit_objective(x, y, ref, lam) * (1 + 1e-6)
-        assert math.isclose(obj, _logit_objective(x, y, coef, lam), rel_tol=1e-9)
-    coef, _ = C.fit_logit_lasso(df, cols, 0.1)
-    assert np.count_nonzero(coef[1:]) < p  # a large penalty zeroes some slopes
+    fold = np.arange(n) % 3 + 1
+    df = spark.createDataFrame([(float(v), int(k), *map(float, r)) for v, k, r in zip(y, fold, x)], ", ".join(["_y double, fold int"] + [f"{c} double" for c in cols]))
+    fits = C.fit_l1_logits(df, cols, [0.1, 0.01, 0.001], [1, 2, 3])
+    assert len(fits) == 12
+    for (lam, k), fit in fits.items():
+        xk, yk = x[fold != k], y[fold != k]
+        assert fit.objective <= _logit_objective(xk, yk, _prox_gradient(xk, yk, lam), lam) * (1 + 1e-6)
+        assert math.isclose(fit.objective, _logit_objective(xk, yk, fit.coef, lam), rel_tol=1e-9)
+        prob = 1 / (1 + np.exp(-(fit.coef[0] + x[fold == k] @ fit.coef[1:])))
+        assert math.isclose(fit.held_out_error, np.mean((prob - y[fold == k]) ** 2), rel_tol=1e-9) if k else math.isnan(fit.held_out_error)
+    assert np.count_nonzero(fits[0.1, 0].coef[1:]) < p  # a large penalty zeroes some slopes
+    one = C.fit_l1_logits(df.where("_y = 0"), cols, [0.01], [1])
+    assert all(fit.coef[0] < -20 and not fit.coef[1:].any() for fit in one.values())
+    few = np.column_stack([x[:5], x[:5] ** 2, x[:5] ** 3])  # more terms than rows
+    wide = [f"w{i}" for i in range(few.shape[1])]
+    rows = spark.createDataFrame([(float(i % 2), *map(float, r)) for i, r in enumerate(few)], ", ".join(["_y double"] + [f"{c} double" for c in wide]))
+    for (lam, _), fit in C.fit_l1_logits(rows, wide, [0.1, 0.001]).items():
+        assert fit.objective <= _logit_objective(few, np.arange(5) % 2, _prox_gradient(few, np.arange(5) % 2, lam), lam) * (1 + 1e-6)
+    assert not C.fit_l1_logits(df.where("fold > 3"), cols, [0.01])[0.01, 0].coef.any()
+
+
+def test_forest_curve_matches_setting_every_value(spark):
+    rng = np.random.default_rng(9)
+    rows = [(float(a), float(b), int(a + b / 5 + rng.normal() > 2)) for a, b in zip(rng.uniform(0, 4, 120), rng.integers(0, 5, 120))]
+    train = spark.createDataFrame(rows, "a double, b double, y int")
+    assembler, model = exit_models.fit_forest(train, ["a", "b"], trees=10, depth=4)
+    values = spark.createDataFrame([(-1.0,), (0.5,), (0.5,), (1.7,), (2.0,), (3.3,), (99.0,), (None,)], "a double")
+    got = {r["value"]: r["mean_probability"] for r in exit_models.forest_curve(assembler, model, train, "a", values).collect()}
+    assert set(got) == {-1.0, 0.5, 1.7, 2.0, 3.3, 99.0}
+    for v, mean in got.items():
+        every = model.transform(assembler.transform(train.withColumn("a", F.lit(v)))).select("probability").collect()
+        assert math.isclose(mean, np.mean([r[0][1] for r in every]), rel_tol=1e-9)
 
 
 def test_arma_profile_likelihood_matches_dense_gaussian():
