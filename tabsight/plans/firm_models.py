@@ -11,10 +11,9 @@ from tabsight.operators import metrics
 from tabsight.operators.categories import categorize, drop_unused_levels, level_code
 from tabsight.operators.classification import fit_logit, fit_logits_by_fold, logit_probability
 from tabsight.operators.designs import category_levels, dummies
-from tabsight.operators.forests import Trees, forest_nodes, with_votes
 from tabsight.operators.ranking import column_medians, materialize
 from tabsight.operators.relational import result_frame, with_scalars
-from tabsight.plans.exit_models import FOREST_SEED, complete_exit_rows, fit_forest, forest_scores
+from tabsight.plans.exit_models import FOREST_SEED, FOREST_TREES, complete_exit_rows, forest_scores
 from tabsight.plans.firms import BS_ITEMS, LATEST_CTE, PL_ITEMS, latest_filings, ratio_features
 from tabsight.plans.scoring import FN_COST, FP_COST, cv_threshold, split_rows
 from tabsight.sources.files import save_table
@@ -243,11 +242,8 @@ def exit_vote_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     rows, terms = complete_exit_rows(spark, base_dir)
     scores = materialize(forest_scores(rows, terms))
     threshold = cv_threshold(scores).first()["cv_threshold"]
-    split = materialize(split_rows(rows).select("comp_id", "fold", "y", *terms))
-    _, forest = fit_forest(split.where(F.col("fold").isNotNull()), terms, seed=FOREST_SEED + 1)
-    trees = Trees.read(forest_nodes(spark, forest))
-    votes = with_votes(split.where(F.col("fold").isNull()), terms, trees, ["y"])
-    decided = votes.select(F.lit("vote").alias("method"), "y", (2 * F.col("votes") > len(trees.roots)).alias("exit"))
+    votes = forest_scores(rows, terms, FOREST_SEED + 1, [0]).where(F.col("fold").isNull())
+    decided = votes.select(F.lit("vote").alias("method"), "y", (2 * F.col("votes") > FOREST_TREES).alias("exit"))
     decided = decided.unionByName(scores.where(F.col("fold").isNull()).select(F.lit("probability").alias("method"), "y", (F.col("prob") >= threshold).alias("exit")))
     gone = F.col("y") == 1
     counts = decided.groupBy("method").agg(
