@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from row_compare import assert_same_rows
 from tabsight.plans import listings as L
-from tabsight.sources.tables import read_table
+from tabsight.sources.tables import SCHEMAS, read_table
 
 CASES = [
     (L.listing_snapshot_clean, L.LISTING_SNAPSHOT_CLEAN_SQL),
@@ -83,3 +83,23 @@ def test_current_upsert_applies_each_row_once(spark, small_dir, tmp_path):
     again = sorted(tuple(r) for r in L.upsert_scrapes(spark, raw, table).collect())
     assert again == whole
     assert folders == sorted(p.name for p in (tmp_path / "current").glob("*/v=*"))
+
+
+def test_items_are_not_dealt_by_their_text(spark, tmp_path):
+    """Nearly every listing has the most common item, so a join by item would send them all to one task."""
+    rows = [(i, "3/18/2019", '["Wifi", "Pool", "Wifi"]' if i else "[]", "$9.00") for i in range(4)]
+    raw = spark.createDataFrame(rows, "listing_id long, last_scraped string, amenities string, price string")
+    columns = {name: F.lit(None).cast(kind) for name, kind in (c.strip().split(" ") for c in SCHEMAS["rental_listings"].split(",")) if name not in raw.columns}
+    raw.withColumns(columns).write.parquet(f"{tmp_path}/rental_listings.parquet")
+    spark.createDataFrame([("Wifi", "Basics")], "name string, category string").write.parquet(f"{tmp_path}/amenity_categories.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flags = L.amenity_category_flags(spark, str(tmp_path))
+        plan = flags._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {(r["listing_id"], r["category"], r["n_items"]) for r in flags.collect()} == {(i, c, n) for i in (1, 2, 3) for c, n in (("Basics", 2), (None, 1))}
+        vectors = {r["listing_id"]: (r["tokens"], r["counts"], r["vocabulary_size"]) for r in L.listing_amenity_vectors(spark, str(tmp_path)).collect()}
+        assert vectors == {0: ([], [], 2), **{i: ([1, 2], [1, 2], 2) for i in (1, 2, 3)}}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
