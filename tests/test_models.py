@@ -82,6 +82,21 @@ def test_l1_logit_reaches_the_optimum(spark):
     assert not C.fit_l1_logits(df.where("fold > 3"), cols, [0.01])[0.01, 0].coef.any()
 
 
+def test_l1_logit_ends_although_sums_differ_in_their_last_digits(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(float(rng.random() < 0.3), k % 3 + 1, *rng.normal(size=4).tolist()) for k in range(600)]  # made up; nothing explains the class
+    df = spark.createDataFrame(rows, "_y double, fold int, a double, b double, c double, d double")
+    passes, exact = [], C._l1_sums
+
+    def rounded(*args):
+        passes.append(1)
+        return [(n, loglik * (1 + len(passes) * 1e-14), *rest) for n, loglik, *rest in exact(*args)]
+
+    monkeypatch.setattr(C, "_l1_sums", rounded)
+    C.fit_l1_logits(df, ["a", "b", "c", "d"], [0.1, 0.01, 0.001], [1, 2, 3])
+    assert len(passes) <= 12
+
+
 def test_forest_curve_matches_setting_every_value(spark):
     rng = np.random.default_rng(9)
     rows = [(float(a), float(b), int(a + b / 5 + rng.normal() > 2)) for a, b in zip(rng.uniform(0, 4, 120), rng.integers(0, 5, 120))]
