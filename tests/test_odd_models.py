@@ -10,6 +10,8 @@ import numpy as np
 from tabsight.operators import trees
 from tabsight.operators.classification import coefficient_rows, fit_logit
 from tabsight.operators.linear import grouped_ols
+from tabsight.operators.metrics import auc
+from tabsight.plans import growth
 from tabsight.sources.files import read_csv, write_csv
 
 
@@ -33,6 +35,21 @@ def test_collinear_group_has_no_estimates(spark):
     assert all((r["estimate"] is None) == (r["std_error"] is None) == (r["g"] == "collinear") for r in got)
 
 
+def test_growth_logit_is_sound_although_terms_explain_each_other(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    a, b, gap = rng.normal(size=600), 1e4 * rng.normal(size=600), (rng.random(600) < 0.2).astype(float)
+    y = (a + rng.logistic(size=600) / 3 > 0).astype(int)
+    terms = {"a": a, "b": b, "both": a + b, "gap": gap, "gap_too": gap, "gap_again": gap}
+    columns = [range(600), y.tolist(), *[v.tolist() for v in terms.values()]]
+    rows = spark.createDataFrame(list(zip(*columns)), "comp_id long, y int, " + ", ".join(f"{c} double" for c in terms))
+    monkeypatch.setattr(growth, "growth_design", lambda *_: (rows, list(terms)))
+    given, scores = [], growth.logit_scores
+    monkeypatch.setattr(growth, "logit_scores", lambda df, used: given.extend(used) or scores(df, used))
+    found = auc(growth.growth_scores(spark, "").where("fold > 0"), ["model"]).collect()
+    assert given == ["a", "b", "gap"]
+    assert len(found) == 3 and min(r["auc"] for r in found) > 0.8
+
+
 def test_csv_keeps_spaces_around_text(spark, tmp_path):
     rows = [(1, " padded  ", True), (2, 'comma, "quote"', None), (3, None, False), (4, "", True), (5, "line\nbreak ", False)]
     df = spark.createDataFrame(rows, "id int, text string, flag boolean")
