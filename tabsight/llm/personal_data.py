@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,12 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsight.llm.graph import written
+from tabsight.operators.ranking import add_quantile_bucket, running_totals
 from tabsight.sources.tables import read_table
 
 STRICT_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*STRICT_KINDS, "secret")
-# Proposed spans from which the trees are learned, at most, drawn by hash; a fifth of them sets the thresholds.
-TRAINING_SPANS = 50_000
 TREES, DEPTH = 10, 4
 PRECISION = 0.95
 
@@ -152,17 +150,17 @@ def _find(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], names=["id", "spans"])
 
 
-def thresholds(rows: list[tuple[int, float, float]], precision: float) -> list[float]:
-    """Per kind, the lowest score from which on at least ``precision`` of the (kind, label, score) rows are right."""
-    out = []
-    for kind in range(len(KINDS)):
-        own = sorted(((score, label) for k, label, score in rows if k == kind), reverse=True)
-        scores, labels = np.array([s for s, _ in own]), np.array([y for _, y in own])
-        right = np.cumsum(labels) / np.arange(2, len(own) + 2)  # one more, wrong, so that a few rows prove nothing
-        ends = np.append(scores[1:] != scores[:-1], True) if len(own) else np.zeros(0, bool)  # equal scores go together
-        good = np.flatnonzero(ends & (right >= precision))
-        out.append(float(scores[good[-1]]) if len(good) else 2.0)
-    return out
+def thresholds(scored: DataFrame, precision: float) -> list[float]:
+    """Per kind, the lowest score from which on at least ``precision`` of the spans are right.
+
+    ``scored`` has (kind, label, score, n), each row standing for ``n`` spans. One more, wrong, is added to each kind, so that
+    a few spans prove nothing.
+    """
+    each = written(scored.sparkSession, scored.groupBy("kind", (-F.col("score")).alias("down")).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")), "scores")
+    sums = running_totals(add_quantile_bucket(each, ["kind"], "down"), ["kind"], ["down"], {"all_n": "n", "all_right": "right"}, "_bucket")
+    good = sums.where(F.col("all_right") / (F.col("all_n") + 1) >= precision).groupBy("kind").agg((-F.max("down")).alias("score"))
+    found = {r["kind"]: r["score"] for r in good.collect()}
+    return [found.get(kind, 2.0) for kind in range(len(KINDS))]
 
 
 def _named(spans: Column) -> Column:
@@ -171,7 +169,7 @@ def _named(spans: Column) -> Column:
     return F.array_join(parts, ",")
 
 
-def personal_spans(docs: DataFrame, training_spans: int = TRAINING_SPANS, precision: float = PRECISION, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_spans(docs: DataFrame, precision: float = PRECISION, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (id, n_email, n_ip, n_card, n_phone, base_sha256, spans, n_spans) for every row of ``docs``.
 
     The first counts and ``base_sha256`` are of the strict spans; ``spans`` lists all ``n_spans`` spans as kind:start:end, by kind, then
@@ -183,13 +181,14 @@ def personal_spans(docs: DataFrame, training_spans: int = TRAINING_SPANS, precis
     found = written(docs.sparkSession, rows.mapInArrow(_find, f"id {rows.schema['id'].dataType.simpleString()}, spans array<{_SPAN}>"), "spans")
     each = found.select("id", F.explode("spans").alias("s")).select("id", "s.*", array_to_vector("s.features").alias("x"))
     place = F.xxhash64("id", "kind", "start", "end")
-    sample = written(docs.sparkSession, each.where("label is not null").orderBy(place, "id").limit(training_spans).select("kind", "label", "features", (F.pmod(place, F.lit(5)) == 0).alias("held")), "training")
-    sample = sample.withColumn("x", array_to_vector("features"))
+    # Many spans look alike to the trees, so each sort is kept once, with its number. A fifth of the spans sets the thresholds.
+    known = each.where("label is not null").groupBy("kind", "label", "features", (F.pmod(place, F.lit(5)) == 0).alias("held")).agg(F.count("*").alias("n"))
+    known = written(docs.sparkSession, known.sortWithinPartitions("kind", "label", "features"), "training").withColumn("x", array_to_vector("features"))
     added = found.select("id").limit(0).withColumn("added", F.lit(None).cast("array<struct<kind: int, start: int, end: int, score: double>>"))
-    if sample.where("not held").select("label").distinct().count() == 2:
-        model = GBTClassifier(featuresCol="x", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=3).fit(sample.where("not held"))
+    if known.where("not held").select("label").distinct().count() == 2:
+        model = GBTClassifier(featuresCol="x", labelCol="label", weightCol="n", maxIter=TREES, maxDepth=DEPTH, seed=3).fit(known.where("not held"))
         score = vector_to_array("probability")[1]
-        limits = thresholds([tuple(r) for r in model.transform(sample.where("held")).select("kind", "label", score).collect()], precision)
+        limits = thresholds(model.transform(known.where("held")).select("kind", "label", "n", score.alias("score")), precision)
         taken = model.transform(each.where("not strict")).withColumn("score", score)
         taken = taken.where(F.col("score") >= F.element_at(F.array(*map(F.lit, limits)), F.col("kind") + 1))
         added = taken.groupBy("id").agg(F.collect_list(F.struct("kind", "start", "end", "score")).alias("added"))

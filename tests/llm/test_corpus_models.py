@@ -157,6 +157,31 @@ def test_other_forms_are_found_and_clean_texts_left_alone(spark):
     assert all(found[i]["n_spans"] == len([s for s in found[i]["spans"].split(",") if s]) for i in found)
 
 
+def test_personal_data_is_learned_from_every_labelled_span(spark, monkeypatch):
+    learned = []
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.agg(F.sum("n") if "n" in rows.columns else F.count("*")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    # Made-up addresses; those without a dot are none.
+    text = " ".join(f"a{k}@b{k % 7}{'.org' if k % 2 else ''}" for k in range(1000))
+    assert personal_data.personal_spans(spark.createDataFrame([(i, text) for i in range(80)], "doc_id int, text string")).count() == 80
+    assert 0.78 * 80_000 < learned[0] < 0.82 * 80_000
+
+
+def test_thresholds_keep_the_precision(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(3), float(rng.random() < s / 50), s / 50, rng.randint(1, 4)) for s in (rng.randrange(51) for _ in range(3000))]
+    got = personal_data.thresholds(spark.createDataFrame(rows, "kind int, label double, score double, n long"), 0.8)
+    for kind in range(3):
+        shares = {s: sum(n * y for k, y, v, n in rows if k == kind and v >= s) / (1 + sum(n for k, _, v, n in rows if k == kind and v >= s)) for s in {r[2] for r in rows if r[0] == kind}}
+        assert got[kind] == min(s for s, share in shares.items() if share >= 0.8)
+    assert got[3:] == [2.0, 2.0]
+
+
 def test_neighbours_match_all_pairs(spark):
     rng = random.Random(3)
     rows = [(i, [rng.gauss(i % 4, 0.3) for _ in range(6)]) for i in range(300)]
