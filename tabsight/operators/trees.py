@@ -1,4 +1,4 @@
-"""Regression trees with exact splits, cost-complexity pruning and cross-validated boosting.
+"""Regression trees with exact splits and cost-complexity pruning.
 
 Exact trees grow level by level. For every open node one aggregate gives
 count, sum and sum of squares of the target per (node, regressor, distinct
@@ -13,9 +13,7 @@ by the number of splits, not the rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -179,38 +177,3 @@ def prune_sequence(tree: list[Node], cp: float) -> list[tuple[float, int, float]
         r, nl = subtree(1)
         out.append((alpha / root_sse if root_sse else 0.0, nl - 1, r / root_sse if root_sse else 0.0))
     return out
-
-
-def packed(df: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
-    """``df``, already written, in as few partitions as keep ``rows_per_task`` rows in each.
-
-    Tree ensembles run thousands of short passes over the same rows, so a
-    small sample spread over many tasks costs far more than the work itself.
-    """
-    return df.coalesce(max(1, -(-df.count() // rows_per_task)))
-
-
-def boosting_cv(
-    data: DataFrame, estimator, depths: Sequence[int], trees: Sequence[int], k: int, parallelism: int = 8,
-) -> dict[tuple[int, int], float]:
-    """Mean RMSE over folds 1..k of ``data`` per (depth, trees); one fit per depth and fold.
-
-    A fit with the most trees also yields the error after fewer trees
-    (``evaluateEachIteration``), so the tree-count axis costs nothing extra.
-    Boosting is sequential within a fit; the fits are independent Spark jobs
-    submitted together.
-    """
-
-    def errors(setting: tuple[int, int]) -> list[float]:
-        depth, fold = setting
-        chosen = estimator.copy({estimator.maxDepth: depth, estimator.maxIter: max(trees)})
-        model = chosen.fit(data.where(F.col("fold") != fold))
-        return model.evaluateEachIteration(data.where(F.col("fold") == fold), "squared")
-
-    # The deepest fits take longest, so they start first.
-    settings = [(d, f) for d in sorted(depths, reverse=True) for f in range(1, k + 1)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        by_setting = dict(zip(settings, pool.map(errors, settings)))
-    return {
-        (d, t): sum(math.sqrt(by_setting[d, f][t - 1]) for f in range(1, k + 1)) / k for d in depths for t in trees
-    }

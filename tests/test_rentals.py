@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from tabsight.operators import linear
 from tabsight.operators.metrics import regression_metrics
 from tabsight.plans import rentals as R
 
@@ -51,6 +52,30 @@ def test_lasso_path_shape(spark, mid_dir):
     assert counts[0] >= counts[-1]
 
 
+def test_lasso_takes_few_steps_with_regressors_that_are_nearly_alike():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 6))
+    x[:, 1] = x[:, 0] + 1e-3 * rng.normal(size=400)  # nearly alike
+    x[:, 3] = x[:, 2] + x[:, 4]  # explained by others
+    y = 50 * x[:, 0] - 49 * x[:, 1] + 3 * x[:, 2] + rng.normal(size=400)
+    full = np.column_stack([np.ones(400), x])
+    sums = linear.Gram([linear.INTERCEPT, *"abcdef"], full.T @ full, full.T @ y, float(y @ y))
+    for lam in (1e-5, 0.05, 0.5):
+        fit = linear.lasso_from_gram(sums, lam, max_iter=50)
+        slope = ((x - x.mean(0)) / x.std(0, ddof=1)).T @ (y - fit.intercept - x @ fit.beta) / 400
+        assert np.abs(slope).max() <= lam + 1e-8
+        assert np.allclose(slope[fit.beta_std != 0], lam * np.sign(fit.beta_std[fit.beta_std != 0]), rtol=0, atol=1e-8)
+
+
+def test_price_models_are_compared_on_the_same_holdout(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(R, "FOREST_TREES", 20)
+    monkeypatch.setattr(R, "FOREST_GRID", [(9, 5)])
+    rows = {r["model"]: r for r in R.rental_price_compare(spark, mid_dir).collect()}
+    assert set(rows) == {"ols", "lasso", "tree", "forest", "boosting"}
+    assert len({(r["n_train"], r["n_holdout"]) for r in rows.values()}) == 1
+    assert all(r["cv_rmse"] > 0 and r["holdout_rmse"] > 0 for r in rows.values())
+
+
 def test_forest_errors_by_group_and_importance(spark, mid_dir, monkeypatch):
     """A small forest is enough for the laws: groups add up to the whole, and shares to one."""
     monkeypatch.setattr(R, "FOREST_TREES", 5)
